@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.rows import combine_rows
-from reelstat.operators import activity, cohorts, correlation, mixes, profiles, quality, summary, uploads
+from reelstat.functions.columns import utc_year_of_epoch
+from reelstat.operators import (
+    activity,
+    approx,
+    cohorts,
+    correlation,
+    density,
+    mixes,
+    profiles,
+    quality,
+    series,
+    summary,
+    uploads,
+)
 from reelstat.sources.tables import read_movies, read_ratings, read_uploads, table_path
 
 
@@ -251,3 +264,111 @@ def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (user, movie) after upserting valid uploads into the log."""
     return uploads.merge_uploads(_ratings(spark, data_dir), _uploads(spark, data_dir))
+
+
+# Densities and curves
+
+
+def movie_count_density(
+    spark: SparkSession,
+    data_dir: str,
+    lo: float = 0.0,
+    hi: float = 200.0,
+    points: int = 200,
+    scale: str = "sum",
+) -> DataFrame:
+    """Gaussian density of per-movie rating counts on a caller-given grid."""
+    counts = summary.rating_counts(_ratings(spark, data_dir), "movie_id")
+    return density.kde(counts, "n_ratings", lo, hi, points, scale)
+
+
+def movie_popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density of per-movie rating counts on 200 points from 0 to 200, scaled by total rows."""
+    return movie_count_density(spark, data_dir, 0.0, 200.0, 200, "sum")
+
+
+def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density of per-user rating counts on 2000 points from 0 to 2000, scaled by total rows."""
+    counts = summary.rating_counts(_ratings(spark, data_dir), "user_id")
+    return density.kde(counts, "n_ratings", 0.0, 2000.0, 2000, "sum")
+
+
+def movie_mean_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """500-point spline through the movie mean-rating bin totals, clipped at zero."""
+    hist = summary.mean_rating_histogram(_ratings(spark, data_dir), "movie_id")
+    return series.spline_resample(hist, [], "bin", "total_ratings", 500, lower=0.0)
+
+
+def user_mean_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """500-point spline through the user mean-rating bin totals, clipped at zero."""
+    hist = summary.mean_rating_histogram(_ratings(spark, data_dir), "user_id")
+    return series.spline_resample(hist, [], "bin", "total_ratings", 500, lower=0.0)
+
+
+def yearly_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """500-point splines of the yearly mean rating and the yearly rating count."""
+    years = cohorts.yearly_trend(_ratings(spark, data_dir)).where(F.col("year").isNotNull())
+    long = years.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("avg_rating").alias("measure"), F.col("avg_rating").cast("double").alias("y")),
+                F.struct(F.lit("n_ratings").alias("measure"), F.col("n_ratings").cast("double").alias("y")),
+            )
+        ).alias("p"),
+        "year",
+    ).select("p.measure", "year", "p.y")
+    return series.spline_resample(long, ["measure"], "year", "y", 500)
+
+
+def cohort_count_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """300-point splines of the yearly rating counts of the high and low cohorts."""
+    r = _ratings(spark, data_dir)
+    counts = cohorts.cohort_yearly_counts(r, cohorts.early_cohorts(r)).where(F.col("year").isNotNull())
+    long = counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("high").alias("cohort"), F.col("high_count").cast("double").alias("y")),
+                F.struct(F.lit("low").alias("cohort"), F.col("low_count").cast("double").alias("y")),
+            )
+        ).alias("p"),
+        "year",
+    ).select("p.cohort", "year", "p.y")
+    return series.spline_resample(long, ["cohort"], "year", "y", 300)
+
+
+def bucket_mean_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1000-point spline of the per-bucket average movie rating over the bucket number."""
+    per_bucket = activity.bucket_mean_rating(_ratings(spark, data_dir))
+    return series.spline_resample(per_bucket, [], "bucket", "avg_rating", 1000)
+
+
+# Approximate measures
+
+
+def approx_movie_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie; movies with few raters are counted exactly."""
+    est = approx.approx_distinct(_ratings(spark, data_dir), "movie_id", "user_id", rsd=0.01, name="est_users")
+    return est.withColumnRenamed("k", "movie_id")
+
+
+def approx_yearly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active users per UTC calendar year."""
+    r = _ratings(spark, data_dir)
+    est = approx.approx_distinct(r, utc_year_of_epoch(F.col("ts")), "user_id", rsd=0.005, name="est_users")
+    return est.select(F.col("k").alias("year"), "est_users")
+
+
+def approx_median_movie_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating per movie within a bounded rank error."""
+    return approx.approx_median(_ratings(spark, data_dir), "movie_id", "rating")
+
+
+def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles and 99th percentile of ratings per user."""
+    counts = summary.rating_counts(_ratings(spark, data_dir), "user_id")
+    return approx.approx_quantiles(counts, "n_ratings", approx.USER_COUNT_QUANTILES)
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies holding at least one percent of all rating rows."""
+    return approx.heavy_hitters(_ratings(spark, data_dir), "movie_id", 0.01)
