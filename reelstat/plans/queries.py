@@ -16,11 +16,15 @@ from reelstat.functions.columns import utc_year_of_epoch
 from reelstat.operators import (
     activity,
     approx,
+    clustering,
     cohorts,
     correlation,
     density,
+    matrix,
     mixes,
+    neighbours,
     profiles,
+    projection,
     quality,
     series,
     summary,
@@ -372,3 +376,46 @@ def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies holding at least one percent of all rating rows."""
     return approx.heavy_hitters(_ratings(spark, data_dir), "movie_id", 0.01)
+
+
+# Movie-by-user matrix
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> matrix.SparseVectors:
+    cells = matrix.rating_cells(_ratings(spark, data_dir), _movies(spark, data_dir))
+    return matrix.materialise(matrix.sparse_vectors(cells))
+
+
+def rating_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One truncated rating per catalogued (movie, user), the latest winning."""
+    return matrix.rating_cells(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
+def movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: fill value, observed and imputed entries, squared length of its filled vector."""
+    return matrix.movie_vectors(rating_cells(spark, data_dir))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the five movies with the nearest filled rating vectors."""
+    return neighbours.nearest_movies(_vectors(spark, data_dir), k=5)
+
+
+def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-means partition of the movies by their filled rating vectors."""
+    return clustering.kmeans(_vectors(spark, data_dir), k=4, seed=0)
+
+
+def project_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the movies on the first two principal components of their filled vectors."""
+    return projection.principal_scores(_vectors(spark, data_dir), n_components=2)
+
+
+def movie_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster map: principal-component scores and four-means cluster per catalogued movie."""
+    vec = _vectors(spark, data_dir)
+    scores = projection.principal_scores(vec, n_components=2)
+    clusters = clustering.kmeans(vec, k=4, seed=0)
+    return scores.join(clusters.select("movie_id", "cluster"), "movie_id").select(
+        "movie_id", "pc1", "pc2", "cluster"
+    )
