@@ -383,7 +383,7 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vectors(spark: SparkSession, data_dir: str) -> matrix.SparseVectors:
     cells = matrix.rating_cells(_ratings(spark, data_dir), _movies(spark, data_dir))
-    return matrix.materialise(matrix.sparse_vectors(cells))
+    return matrix.sparse_vectors(cells)
 
 
 def rating_cells(spark: SparkSession, data_dir: str) -> DataFrame:

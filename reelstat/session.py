@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a cluster deployment should carry. Adaptive execution re-plans joins
 # and coalesces partitions at run time; skew-join handling splits the hot keys
@@ -47,6 +49,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used by iterative algorithms so every round starts from a short plan and
     a lost executor recomputes from the checkpoint rather than from the scan.
+    The rows are persisted first, because writing a reliable checkpoint
+    otherwise evaluates the plan a second time.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
+def _as_bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    t = text.strip().lower()
+    digits = t.rstrip("kmgb")
+    return int(float(digits) * units.get(t[len(digits):] or "b", 1))
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """Bytes a join side may hold to be broadcast: the session's broadcast-join threshold."""
+    return _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+
+
+def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
+    """Mark ``df`` for broadcast when ``rows * row_bytes`` fits the budget, else leave it to a shuffle join.
+
+    Callers pass a row count they know (movies, users or clusters), so the
+    decision is made on a checked size, not on a plan estimate that may be
+    missing for checkpointed data.
+    """
+    limit = broadcast_budget(df.sparkSession)
+    if limit > 0 and rows * row_bytes <= limit:
+        return F.broadcast(df)
+    return df
