@@ -8,6 +8,8 @@ or write it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from reelstat.operators import (
     summary,
     uploads,
 )
+from reelstat.session import checkpoint_dir
 from reelstat.sources.tables import read_movies, read_ratings, read_uploads, table_path
 
 
@@ -419,3 +422,18 @@ def movie_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(clusters.select("movie_id", "cluster"), "movie_id").select(
         "movie_id", "pc1", "pc2", "cluster"
     )
+
+
+# The whole study
+
+
+def rating_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole study, writing every table to a fresh folder under the shared checkpoint folder.
+
+    Returns the manifest of written tables. Use ``study.run_study`` to
+    choose the output folder.
+    """
+    from reelstat.plans.study import run_study
+
+    out = f"{checkpoint_dir(spark)}/rating-study-{uuid.uuid4().hex[:12]}"
+    return run_study(spark, data_dir, out)
