@@ -230,6 +230,11 @@ def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_ratings(_ratings(spark, data_dir))
 
 
+def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per UTC event day that arrived at most 30 days late, with their mean."""
+    return quality.daily_volume(_ratings(spark, data_dir))
+
+
 def late_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival month, ratings that reached the log more than 30 days late."""
     return quality.late_ratings_report(_ratings(spark, data_dir))
