@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A single-machine session has no other executors to share with, so
+        # a fresh folder of this run's own is as good as a shared one.
+        path = tempfile.mkdtemp(prefix="reelstat-checkpoints-")
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
