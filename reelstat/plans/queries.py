@@ -32,7 +32,7 @@ from reelstat.operators import (
     summary,
     uploads,
 )
-from reelstat.session import checkpoint_dir
+from reelstat.session import checkpoint_dir, cut_lineage
 from reelstat.sources.tables import read_movies, read_ratings, read_uploads, table_path
 
 
@@ -118,8 +118,9 @@ def dispersion_count_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispersion_popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Kendall correlation of dispersion with popularity over movies."""
-    disp = summary.rating_dispersion(_ratings(spark, data_dir), "movie_id").where(
-        F.col("stddev").isNotNull()
+    # One row per movie, read by both coefficients: materialise it once.
+    disp = cut_lineage(
+        summary.rating_dispersion(_ratings(spark, data_dir), "movie_id").where(F.col("stddev").isNotNull())
     )
     p = correlation.pearson(disp, "stddev", "n_ratings", n_name="n_movies")
     k = correlation.kendall_tau(disp, "stddev", "n_ratings").select(F.col("tau").alias("kendall_tau"))
