@@ -107,7 +107,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     least = np.maximum(0, np.maximum(low - near, near - high)).max(axis=1)
                     bound = (norm + (np.array(row.v, float) ** 2).sum() - least**2) / 2 * (1 + 1e-12) + 1e-3
                     open_ = (np.isnan(row.floor) | (bound >= row.floor)) & ~((there["pivot"] == row.pivot) & (there["cut"] == row.cut)).to_numpy()
-                    yield there.loc[open_, keys].assign(vec_id=row.vec_id, v=[row.v] * int(open_.sum()))[["vec_id", "v", *keys]]
+                    if open_.any():
+                        yield there.loc[open_, keys].assign(vec_id=row.vec_id, v=[row.v] * int(open_.sum()))[["vec_id", "v", *keys]]
 
     asked = queries.join(floor.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").withColumn("floor", F.col("floor").cast("double"))
     rest = searched(asked.mapInPandas(route, "vec_id long, v array<long>, dim int, pivot int, cut int"))
