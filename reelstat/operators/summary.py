@@ -93,7 +93,8 @@ def multiset_stddev(vals: Column, n: Column) -> Column:
     """
     mean = _multiset_sum(vals) / n
     m2 = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x["c"] * (x["v"] - mean) * (x["v"] - mean))
-    return F.when(n >= 2, F.sqrt(m2 / (n - 1)))
+    # One distinct value: exactly 0, whatever the mean rounds to.
+    return F.when((n >= 2) & (F.size(vals) == 1), F.lit(0.0)).when(n >= 2, F.sqrt(m2 / (n - 1)))
 
 
 def rating_dispersion(ratings: DataFrame, key: str = "movie_id") -> DataFrame:

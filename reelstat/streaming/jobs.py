@@ -118,12 +118,12 @@ DAILY = T.StructType([
 def run_daily_volume(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Count ratings per UTC event day, leaving out rows more than 30 days late.
 
-    The event-time watermark trails the newest rating time by 30 days, so
-    a day's state is dropped once no timely row can still reach it; rows
-    that pass the lateness filter are never behind the watermark.
+    The state is one row per day, small enough to keep for good. A watermark
+    would follow the newest rating time, and one rating dated in the future
+    would then drop timely rows.
     """
     timely = stream.where(F.col("ts").isNotNull() & ~is_late(F.col("ingested_at"), F.col("ts")))
-    events = timely.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "30 days")
+    events = timely.withColumn("event_time", F.timestamp_seconds("ts"))
     daily = events.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
