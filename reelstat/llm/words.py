@@ -7,7 +7,7 @@ byte, read off one running sum, so a batch costs a few passes over its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 SPACES = (9, 10, 11, 12, 13, 32)
 SLICE_BYTES = 1 << 21
+#: Code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,6 +63,38 @@ def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole rows of about ``SLICE_BYTES``: the first row, the bytes, and where each row starts and the last one ends."""
+    data, offsets = _bytes_and_offsets(texts)
+    row, rows = 0, len(offsets) - 1
+    while row < rows:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
+        row = stop
+
+
+def _word_bounds(part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a slice start and end; no word crosses a row bound."""
+    inside = np.ones(len(part) + 1, bool)
+    inside[-1] = False
+    for space in SPACES:
+        inside[:-1] &= part != space
+    edge = np.zeros(len(part) + 1, bool)
+    edge[at] = True
+    before = np.zeros(len(part) + 1, bool)
+    before[1:] = inside[:-1]
+    return np.flatnonzero(inside & (~before | edge)), np.flatnonzero(before & (~inside | edge))
+
+
+def _running_hash(part: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hash of every stretch of a slice from ``starts`` to ``ends``."""
+    # A few sizes only, so that the cached powers serve every slice.
+    powers, inverse = _powers(1 << max(SLICE_BYTES.bit_length() - 1, (len(part) + 1).bit_length()))
+    total = np.zeros(len(part) + 1, np.uint64)
+    np.cumsum(_byte_values(lower)[part] * powers[: len(part)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, hashes, bounds)`` for slices of about ``SLICE_BYTES``.
 
@@ -68,27 +102,45 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.
     ``bounds[r + 1]`` of the slice. Null and empty texts have no words.
     ``lower`` reads A-Z as a-z.
     """
-    data, offsets = _bytes_and_offsets(texts)
-    row, rows = 0, len(offsets) - 1
-    while row < rows:
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        part, at = data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
-        inside = np.ones(len(part) + 1, bool)
-        inside[-1] = False
-        for space in SPACES:
-            inside[:-1] &= part != space
-        edge = np.zeros(len(part) + 1, bool)
-        edge[at] = True
-        before = np.zeros(len(part) + 1, bool)
-        before[1:] = inside[:-1]
-        starts = np.flatnonzero(inside & (~before | edge))
-        ends = np.flatnonzero(before & (~inside | edge))
-        # A few sizes only, so that the cached powers serve every slice.
-        powers, inverse = _powers(1 << max(SLICE_BYTES.bit_length() - 1, (len(part) + 1).bit_length()))
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_byte_values(lower)[part] * powers[: len(part)], out=total[1:])
-        yield row, mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, at)
-        row = stop
+    for row, part, at in _slices(texts):
+        starts, ends = _word_bounds(part, at)
+        yield row, _running_hash(part, lower)(starts, ends), np.searchsorted(starts, at)
+
+
+def _unspaced(part: np.ndarray) -> np.ndarray:
+    """Where the characters of scripts written without spaces start."""
+    lead = np.flatnonzero((part >= 0xE0) & (part <= 0xE9))
+    code = (part[lead].astype(np.int32) & 15) << 12 | (part[lead + 1].astype(np.int32) & 63) << 6 | (part[lead + 2] & 63)
+    return lead[np.logical_or.reduce([(code >= a) & (code <= b) for a, b in UNSPACED])]
+
+
+def line_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield ``(row, line_no, line hash, shingle hashes, first shingle)`` for every line with a word, slice by slice.
+
+    Lines end at line feeds, count from 0 in each row and are hashed without
+    outer spaces. A shingle is up to ``width`` characters of the line from the
+    start of a word; in scripts written without spaces one starts at each character.
+    """
+    for first, part, at in _slices(texts):
+        starts, ends = _word_bounds(part, at)
+        if not len(starts):
+            continue
+        feeds = np.flatnonzero(part == 10)
+        row, feed = np.searchsorted(at, starts, "right") - 1, np.searchsorted(feeds, starts)
+        new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (feed[1:] != feed[:-1])))
+        line_start, line_end = starts[new], ends[np.append(new[1:], len(starts)) - 1]
+        row, line_no = row[new], feed[new] - np.searchsorted(feeds, at[row[new]])
+        if len(extra := _unspaced(part)):
+            # What follows such a character inside a word starts a shingle too.
+            after = extra + 3
+            inside = after < ends[np.searchsorted(starts, extra, "right") - 1]
+            starts = np.unique(np.concatenate([starts, extra, after[inside]]))
+        chars = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
+        stop = chars[np.minimum(np.searchsorted(chars, starts) + width, len(chars) - 1)] if len(chars) <= len(part) else starts + width
+        begins = np.searchsorted(starts, line_start)
+        stop = np.minimum(stop, np.repeat(line_end, np.diff(np.append(begins, len(starts)))))
+        hashed = _running_hash(part)
+        yield first + row, line_no, hashed(line_start, line_end), hashed(starts, stop), begins
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
