@@ -22,12 +22,14 @@ from reelstat.operators import (
     cohorts,
     correlation,
     density,
+    genres,
     matrix,
     mixes,
     neighbours,
     profiles,
     projection,
     quality,
+    retention,
     series,
     summary,
     uploads,
@@ -190,9 +192,19 @@ def yearly_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.yearly_top_rated(_ratings(spark, data_dir))
 
 
+def genre_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and rating count per genre and UTC calendar year."""
+    return genres.genre_yearly_trend(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 # User activity
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users who started in each month that still rate in later months."""
+    return retention.user_retention(_ratings(spark, data_dir))
+
+
 def user_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity bucket by rows with a movie id."""
     return activity.activity_buckets(_ratings(spark, data_dir))
@@ -279,6 +291,11 @@ def merge_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.merge_uploads(_ratings(spark, data_dir), _uploads(spark, data_dir))
 
 
+def upload_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the uploads would change each movie's current mean rating, before any merge."""
+    return uploads.upload_impact(_ratings(spark, data_dir), _uploads(spark, data_dir))
+
+
 # Densities and curves
 
 
@@ -378,7 +395,7 @@ def approx_median_movie_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles and 99th percentile of ratings per user."""
-    counts = summary.rating_counts(_ratings(spark, data_dir), "user_id")
+    counts = _ratings(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     return approx.approx_quantiles(counts, "n_ratings", approx.USER_COUNT_QUANTILES)
 
 
