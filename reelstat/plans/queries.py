@@ -22,6 +22,7 @@ from reelstat.operators import (
     cohorts,
     correlation,
     density,
+    drift,
     genres,
     matrix,
     mixes,
@@ -197,6 +198,11 @@ def genre_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_yearly_trend(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def rating_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating by position in each movie's history, beside the all-time mean."""
+    return drift.rating_order_drift(_ratings(spark, data_dir))
+
+
 # User activity
 
 

@@ -6,8 +6,8 @@ processes everything available and returns. Progress lives in the
 checkpoint folder, so calling it again after a stop, a failure or the
 arrival of more files resumes where it left off. Results go to
 ``changelog`` tables (one folder per micro-batch, rewritten identically on
-replay) or to Spark's exactly-once file sink; the ``*_table`` functions read
-the current result back as a DataFrame.
+replay); the ``*_table`` functions read the current result back as a
+DataFrame.
 """
 
 from __future__ import annotations
@@ -330,12 +330,21 @@ QUALITY_BASE = T.StructType([
 DISTINCT_COUNT = T.StructType([T.StructField("n", T.LongType())])
 
 
+def _store_new_rows(stream: DataFrame, out: str, checkpoint: str, keys: list[str], arrived: str) -> None:
+    """Store each row of a stream once, however late its copies arrive."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_new_rows(batch, batch_id, out, keys, arrived)
+
+    _run(stream.writeStream.outputMode("append").foreachBatch(store), checkpoint)
+
+
 def run_quality_counts(stream: DataFrame, movies: DataFrame, out: str, checkpoint: str) -> None:
     """Three restartable queries: defect counts, distinct full rows, distinct (user, movie) pairs.
 
-    Exact repeats are one delivery written twice, so they share
-    ``ingested_at``; a one-hour watermark on it bounds the state that finds
-    them. Distinct pairs need all pairs seen so far as state.
+    Exact repeats share ``ingested_at``, so distinct rows are stored by their
+    arrival day and compared with that day only. Distinct pairs need all
+    pairs seen so far as state.
     """
     known = catalogue_ids(movies).withColumn("_known", F.lit(True))
     flagged = stream.join(known, "movie_id", "left")
@@ -350,12 +359,7 @@ def run_quality_counts(stream: DataFrame, movies: DataFrame, out: str, checkpoin
         F.count_if(F.col("movie_id").isNotNull()).alias("keyed_rows"),
     )
     _to_changelog(base, f"{out}/base", f"{checkpoint}/base", mode="complete")
-    rows = (
-        stream.withWatermark("ingested_at", "1 hour")
-        .dropDuplicates(["user_id", "movie_id", "rating", "ts", "ingested_at"])
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    _to_changelog(rows, f"{out}/rows", f"{checkpoint}/rows", mode="complete")
+    _store_new_rows(stream.select(*RATINGS_SCHEMA.names), f"{out}/rows", f"{checkpoint}/rows", RATINGS_SCHEMA.names, "ingested_at")
     pairs = (
         stream.where(F.col("movie_id").isNotNull())
         .dropDuplicates(["user_id", "movie_id"])
@@ -366,11 +370,10 @@ def run_quality_counts(stream: DataFrame, movies: DataFrame, out: str, checkpoin
 
 def quality_counts_table(spark: SparkSession, out: str) -> DataFrame:
     base = changelog.last_batch(spark, f"{out}/base", QUALITY_BASE).first()
-    rows = changelog.last_batch(spark, f"{out}/rows", DISTINCT_COUNT).first()
+    distinct_rows = changelog.read_changes(spark, f"{out}/rows", RATINGS_SCHEMA).count()
     pairs = changelog.last_batch(spark, f"{out}/pairs", DISTINCT_COUNT).first()
     names = [f.name for f in QUALITY_BASE.fields]
     vals = {n: int(base[n]) if base else 0 for n in names}
-    distinct_rows = int(rows["n"]) if rows else 0
     distinct_pairs = int(pairs["n"]) if pairs else 0
     record = (
         vals["n_rows"], vals["null_rating"], vals["null_movie"], vals["null_ts"], vals["off_scale"],
@@ -394,11 +397,18 @@ INGESTED = T.StructType([
 ])
 
 
+QUARANTINED = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    *[T.StructField(name, T.StringType()) for name in ("reason", "raw_user_id", "raw_movie_id", "raw_rating", "raw_ts")],
+    T.StructField("received_at", T.TimestampType()),
+])
+
+
 def run_quarantine(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append every invalid upload line once to the quarantine (exactly-once file sink).
+    """Add every invalid upload line once to the quarantine, however late its file arrives.
 
-    Copies of a line delivered twice are identical, arrival time included,
-    so a one-hour watermark on the arrival time bounds the deduplication state.
+    Copies of a line delivered twice are identical, arrival time included.
     """
     bad = (
         validate_uploads(stream)
@@ -413,14 +423,12 @@ def run_quarantine(stream: DataFrame, out: str, checkpoint: str) -> None:
             F.col("ts").alias("raw_ts"),
             "received_at",
         )
-        .withWatermark("received_at", "1 hour")
-        .dropDuplicates(["file_name", "line_no", "received_at"])
     )
-    _run(bad.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    _store_new_rows(bad, out, checkpoint, ["file_name", "line_no", "received_at"], "received_at")
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    return changelog.read_changes(spark, out, QUARANTINED).drop("batch_id", "day")
 
 
 def run_ingest_uploads(stream: DataFrame, out: str, checkpoint: str) -> None:
