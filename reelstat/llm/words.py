@@ -16,8 +16,6 @@ import pyarrow.compute as pc
 
 SPACES = (9, 10, 11, 12, 13, 32)
 SLICE_BYTES = 1 << 21
-#: Code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
-UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -107,40 +105,52 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.
         yield row, _running_hash(part, lower)(starts, ends), np.searchsorted(starts, at)
 
 
-def _unspaced(part: np.ndarray) -> np.ndarray:
-    """Where the characters of scripts written without spaces start."""
-    lead = np.flatnonzero((part >= 0xE0) & (part <= 0xE9))
-    code = (part[lead].astype(np.int32) & 15) << 12 | (part[lead + 1].astype(np.int32) & 63) << 6 | (part[lead + 2] & 63)
-    return lead[np.logical_or.reduce([(code >= a) & (code <= b) for a, b in UNSPACED])]
+def _lines(part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, number, start and end without outer spaces of every line of a slice that has a word."""
+    starts, ends = _word_bounds(part, at)
+    feeds = np.flatnonzero(part == 10)
+    row, feed = np.searchsorted(at, starts, "right") - 1, np.searchsorted(feeds, starts)
+    new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (feed[1:] != feed[:-1]))[: len(starts)])
+    last = np.append(new[1:], len(starts))[: len(new)] - 1
+    return row[new], feed[new] - np.searchsorted(feeds, at[row[new]]), starts[new], ends[last]
+
+
+def _characters(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of a slice start, and the bytes of each as one number."""
+    at = np.flatnonzero((part & 0xC0) != 0x80)
+    size, codes = np.diff(np.append(at, len(part))), part[at].astype(np.uint32)
+    for k in range(1, 4):
+        long = np.flatnonzero(size > k)
+        codes[long] = codes[long] << np.uint32(8) | part[at[long] + k]
+    return at, codes
 
 
 def line_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield ``(row, line_no, line hash, shingle hashes, first shingle)`` for every line with a word, slice by slice.
 
     Lines end at line feeds, count from 0 in each row and are hashed without
-    outer spaces. A shingle is up to ``width`` characters of the line from the
-    start of a word; in scripts written without spaces one starts at each character.
+    outer spaces. Every run of ``width`` characters of a line is a shingle,
+    hashed to 32 bits; a shorter line is one shingle.
     """
     for first, part, at in _slices(texts):
-        starts, ends = _word_bounds(part, at)
-        if not len(starts):
+        row, line_no, start, end = _lines(part, at)
+        if not len(row):
             continue
-        feeds = np.flatnonzero(part == 10)
-        row, feed = np.searchsorted(at, starts, "right") - 1, np.searchsorted(feeds, starts)
-        new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (feed[1:] != feed[:-1])))
-        line_start, line_end = starts[new], ends[np.append(new[1:], len(starts)) - 1]
-        row, line_no = row[new], feed[new] - np.searchsorted(feeds, at[row[new]])
-        if len(extra := _unspaced(part)):
-            # What follows such a character inside a word starts a shingle too.
-            after = extra + 3
-            inside = after < ends[np.searchsorted(starts, extra, "right") - 1]
-            starts = np.unique(np.concatenate([starts, extra, after[inside]]))
-        chars = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
-        stop = chars[np.minimum(np.searchsorted(chars, starts) + width, len(chars) - 1)] if len(chars) <= len(part) else starts + width
-        begins = np.searchsorted(starts, line_start)
-        stop = np.minimum(stop, np.repeat(line_end, np.diff(np.append(begins, len(starts)))))
-        hashed = _running_hash(part)
-        yield first + row, line_no, hashed(line_start, line_end), hashed(starts, stop), begins
+        chars, codes = _characters(part)
+        codes = np.append(codes, np.zeros(width - 1, np.uint32))
+        runs = np.zeros(len(chars), np.uint32)
+        for k in range(width):
+            runs += codes[k : k + len(chars)]
+            runs *= np.uint32(0x9E3779B1)
+        for shift, factor in ((15, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            runs ^= runs >> np.uint32(shift)
+            runs *= np.uint32(factor)
+        a, b = np.searchsorted(chars, start), np.searchsorted(chars, end)
+        ids, sizes = _running_hash(part)(start, end), np.maximum(1, b - a - width + 1)
+        short = b - a < width
+        runs[a[short]] = (ids[short] >> np.uint64(32)).astype(np.uint32)
+        begins = np.cumsum(sizes) - sizes
+        yield first + row, line_no, ids, runs[np.repeat(a - begins, sizes) + np.arange(sizes.sum())], begins
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

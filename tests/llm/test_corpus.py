@@ -77,6 +77,19 @@ def test_lines(spark):
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_one_edit(spark):
+    from reelstat.llm.lines import repeated_lines
+
+    rng = random.Random(3)
+    made = [" ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(5, 8))) for _ in range(n)) for n in range(5, 21) for _ in range(4)]
+    made += ["".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(40))]
+    rows = [(k, line) for k, line in enumerate(made)] + [(1000 + k, f"{line}!") for k, line in enumerate(made)]
+    # A changed character in the middle touches five shingles on each side.
+    rows += [(2000 + k, f"{line[:50]}#{line[51:]}") for k, line in enumerate(made) if len(line) > 60]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {i for i, _ in rows if i >= 1000}
+
+
 def test_mixing(docs, texts):
     from reelstat.llm.mixing import min_cost_flow, mix_sources, repeated_documents, share_by_weight
 
