@@ -151,6 +151,34 @@ def _link(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return rows.groupBy(*keys).applyInPandas(run, "a long, b long")
 
 
+def block_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all similar sets of each block, found exactly.
+
+    ``members`` holds ``doc_id, block, n, trees, set``: ``n`` sets of a block are
+    dealt to ``trees`` trees, each with the same few pivots. Sets that stay apart
+    from their block's main group then meet all its trees.
+    """
+    tree = F.pmod(F.xxhash64("doc_id"), F.col("trees")).cast("int")
+    pivot = (F.col("trees") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("n") / LEAF))) == 0)
+    own = members.withColumn("tree", F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array(tree))))
+    links = written(_link(own.select("block", "tree", "doc_id", "set", F.col("doc_id").alias("label"), F.lit(True).alias("open")), ["block", "tree"], percent), "links")
+    large = members.filter("trees > 1")
+    if not large.isEmpty():
+        joined = components(links).withColumnRenamed("node", "doc_id")
+        label = F.coalesce("component", "doc_id")
+        large = written(large.join(joined, "doc_id", "left").withColumn("label", label).withColumn("tree", tree).drop("component"), "large")
+        main = large.groupBy("block", "label").agg(F.count("*").alias("c")).groupBy("block").agg(F.max_by("label", F.struct("c", "label")).alias("main"))
+        large = large.join(main, "block").withColumn("open", F.col("label") != F.col("main"))
+        apart = large.filter("open").groupBy("block").agg(F.count("*").alias("c")).select("block", F.ceil(F.col("c") / NODE).cast("int").alias("parts"))
+        large = large.join(apart, "block")
+        rest = large.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).withColumn("open", F.lit(False))
+        part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")).cast("int")
+        opened = large.filter("open").withColumn("part", part).drop("tree").select("*", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"))
+        meet = rest.unionByName(opened).select("block", "tree", "part", "doc_id", "set", "label", "open")
+        links = links.unionByName(written(_link(meet, ["block", "tree", "part"], percent), "links"))
+    return links
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents linked by near-equal sets of five-word shingles.
 
@@ -197,24 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(blocks, "doc_id").select("doc_id", "block", "n", "trees", "text")
     members = written(texts.mapInArrow(sets, "doc_id long, block long, n long, trees int, set binary"), "members")
-    tree = F.pmod(F.xxhash64("doc_id"), F.col("trees")).cast("int")
-    pivot = (F.col("trees") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("n") / LEAF))) == 0)
-    own = members.withColumn("tree", F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array(tree))))
-    links = written(_link(own.select("block", "tree", "doc_id", "set", F.col("doc_id").alias("label"), F.lit(True).alias("open")), ["block", "tree"], percent), "links")
-    large = members.filter("trees > 1")
-    if not large.isEmpty():
-        joined = components(links).withColumnRenamed("node", "doc_id")
-        label = F.coalesce("component", "doc_id")
-        large = written(large.join(joined, "doc_id", "left").withColumn("label", label).withColumn("tree", tree).drop("component"), "large")
-        main = large.groupBy("block", "label").agg(F.count("*").alias("c")).groupBy("block").agg(F.max_by("label", F.struct("c", "label")).alias("main"))
-        large = large.join(main, "block").withColumn("open", F.col("label") != F.col("main"))
-        apart = large.filter("open").groupBy("block").agg(F.count("*").alias("c")).select("block", F.ceil(F.col("c") / NODE).cast("int").alias("parts"))
-        large = large.join(apart, "block")
-        rest = large.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).withColumn("open", F.lit(False))
-        part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")).cast("int")
-        opened = large.filter("open").withColumn("part", part).drop("tree").select("*", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"))
-        meet = rest.unionByName(opened).select("block", "tree", "part", "doc_id", "set", "label", "open")
-        links = links.unionByName(written(_link(meet, ["block", "tree", "part"], percent), "links"))
+    links = block_links(members, percent)
     found = components(links)
     named = classes.join(found.withColumnRenamed("node", "first"), "first", "left").select("whole", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles", "whole").join(named, ["whole", "n_shingles"], "left")

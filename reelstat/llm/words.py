@@ -115,6 +115,13 @@ def _lines(part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     return row[new], feed[new] - np.searchsorted(feeds, at[row[new]]), starts[new], ends[last]
 
 
+def line_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield ``(row, line_no, line hash)`` of the lines of :func:`line_shingles`."""
+    for first, part, at in _slices(texts):
+        row, line_no, start, end = _lines(part, at)
+        yield first + row, line_no, _running_hash(part)(start, end)
+
+
 def _characters(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the characters of a slice start, and the bytes of each as one number."""
     at = np.flatnonzero((part & 0xC0) != 0x80)

@@ -90,6 +90,23 @@ def test_lines_with_one_edit(spark):
     assert {r.doc_id for r in found.collect()} == {i for i, _ in rows if i >= 1000}
 
 
+def test_lines_with_much_in_common(spark):
+    from reelstat.llm.lines import repeated_lines
+
+    # Pairs at about 86% in a crowd of lines that share most of their words.
+    rng = random.Random(8)
+
+    def words(n: int) -> list[str]:
+        return ["".join(rng.choice("abcdefghijklmnopqrst") for _ in range(6)) for _ in range(n)]
+
+    shared, rows = " ".join(words(26)), []
+    for k in range(1500):
+        own = words(6)
+        rows += [(k, f"{shared} {' '.join(own)}"), (5000 + k, f"{shared} {' '.join([*own[:2], *words(2), *own[4:]])}")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {5000 + k for k in range(1500)}
+
+
 def test_mixing(docs, texts):
     from reelstat.llm.mixing import min_cost_flow, mix_sources, repeated_documents, share_by_weight
 
