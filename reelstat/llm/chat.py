@@ -53,9 +53,11 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ends one. Paths rank by their mean score (null: 0), ties by the last
     message's id. Joins of the table with itself double the known ancestors
     each round, so a thread of n messages takes log2(n) rounds. Exact copies
-    of a message count once; messages in a loop have no path.
+    of a message count once; messages in a loop have no path. Messages with a
+    null ``tree_id`` form one tree.
     """
-    nodes = written(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score").dropDuplicates(["tree_id", "message_id"]), "messages")
+    # As a field of a struct, a null id equals another one in joins.
+    nodes = written(messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", "role", "text", "score").dropDuplicates(["tree_id", "message_id"]), "messages")
     ids = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     up = written(nodes.join(ids, ["tree_id", "parent_id"]).select("tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("above")), "ancestors")
     leaves = nodes.select("tree_id", F.col("message_id").alias("node")).join(up.select("tree_id", F.col("above").alias("node")), ["tree_id", "node"], "left_anti")
@@ -70,7 +72,7 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     rank = F.row_number().over(W.partitionBy("tree_id").orderBy(F.desc("worth"), "leaf"))
     ranked = full.groupBy("tree_id", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("worth"), F.max("back").alias("length")).withColumn("branch", rank)
     chosen = full.join(ranked.filter(F.col("branch") <= branches), ["tree_id", "leaf"])
-    return chosen.select("tree_id", "branch", (F.col("length") - F.col("back")).alias("depth"), "role", "text")
+    return chosen.select("tree_id.tree_id", "branch", (F.col("length") - F.col("back")).alias("depth"), "role", "text")
 
 
 def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant") -> DataFrame:
@@ -78,7 +80,7 @@ def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant
 
     Each turn reads ``### role:``, its text and ``</turn>``; control strings
     inside texts are escaped and :func:`read_turns` restores them. Null roles
-    and texts are empty.
+    and texts are empty; a null ``tree_id`` stays null.
     """
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,11 +91,13 @@ def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant
     ship_package()
     turn = F.struct("depth", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     paths = reply_paths(messages, branches).groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    return paths.mapInPandas(run, "tree_id long, branch int, formatted string, loss array<struct<start: long, end: long>>")
+    # As text, since pandas would round large ids next to a null one.
+    rows = paths.withColumn("tree_id", F.col("tree_id").cast("string")).mapInPandas(run, "tree_id string, branch int, formatted string, loss array<struct<start: long, end: long>>")
+    return rows.withColumn("tree_id", F.col("tree_id").cast("long"))
 
 
 def threads(conversations: DataFrame) -> DataFrame:
-    """Plain conversations (``conv_id, turn, role, text``) as trees in which each row replies to the one before it."""
+    """Plain conversations (``conv_id, turn, role, text``) as trees in which each row replies to the one before it; rows with a null ``conv_id`` are one conversation."""
     number = F.row_number().over(W.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("long")
     rows = conversations.select("conv_id", "role", "text", number.alias("message_id"))
     return rows.select(F.col("conv_id").alias("tree_id"), "message_id", (F.col("message_id") - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
@@ -115,5 +119,5 @@ def read_back(formatted: DataFrame) -> DataFrame:
             })
 
     ship_package()
-    rows = formatted.mapInPandas(run, "tree_id long, n_turns long, turns string, loss string, formatted_chars long")
-    return rows.select("tree_id", "n_turns", F.sha2("turns", 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+    rows = formatted.withColumn("tree_id", F.col("tree_id").cast("string")).mapInPandas(run, "tree_id string, n_turns long, turns string, loss string, formatted_chars long")
+    return rows.select(F.col("tree_id").cast("long"), "n_turns", F.sha2("turns", 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")

@@ -197,6 +197,16 @@ def test_reply_trees(spark):
     assert [done[1, 1].formatted[s.start : s.end] for s in done[1, 1].loss] == ["high"]
 
 
+def test_conversation_without_id(spark):
+    from reelstat.llm.chat import format_trees, read_back, read_turns, threads
+
+    large = (1 << 62) + 1
+    rows = [(None, 0, "user", "made up"), (None, 1, "assistant", "for this test"), (large, 0, "user", "alone")]
+    done = format_trees(threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).coalesce(1))
+    assert {r.tree_id: read_turns(r.formatted) for r in done.collect()} == {None: [("user", "made up"), ("assistant", "for this test")], large: [("user", "alone")]}
+    assert {(r.tree_id, r.n_turns) for r in read_back(done).collect()} == {(None, 2), (large, 1)}
+
+
 def test_private_data(spark):
     from reelstat.llm.private import base_spans, find_private
 
