@@ -156,9 +156,15 @@ def share_by_weight(weights: Sequence[float], share: float, limit: float) -> Cal
 
 
 def repeated_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: one row per pass, the last one cut after the words taken of it."""
-    chosen = mixed.filter("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(chosen, "doc_id")
+    """The documents as the mix takes them: one row per pass, the last one cut after the words taken of it.
+
+    Documents with a null ``doc_id`` are told apart by their number of words;
+    those with equal numbers are taken alike.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+    chosen = mixed.filter("taken > 0").groupBy(F.col("doc_id").alias("_id"), F.when(F.col("doc_id").isNull(), F.col("size")).alias("_words")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"), F.when(F.col("doc_id").isNull(), words).alias("own"))
+    rows = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("own").eqNullSafe(F.col("_words")))
     rows = rows.withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
     left = F.col("taken") - F.col("pass") * F.col("size")
     head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORDS + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), left.cast("int")), "")

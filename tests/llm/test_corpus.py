@@ -124,6 +124,14 @@ def test_mixing(docs, texts):
     assert written == sum(r.taken for r in rows)
 
 
+def test_mixing_without_id(spark):
+    from reelstat.llm.mixing import mix_sources, repeated_documents
+
+    docs = spark.createDataFrame([(None, "one two three", "a", "x"), (None, "four five", "a", "x"), (1, "six", "a", "x")], DOCS)
+    mixed = mix_sources(docs, lambda sizes: {s: 2 * n for s, n in sizes.items()})
+    assert sorted(r.text for r in repeated_documents(docs, mixed).collect()) == ["four five"] * 2 + ["one two three"] * 2 + ["six"] * 2
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
