@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.session import checkpoint_dir
 
 
+def folder(spark: SparkSession, name: str) -> str:
+    """A new path under ``spark.checkpoint.dir``."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
@@ -16,7 +21,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     files, and a lost executor costs a re-read instead of a recomputation. The
     files live as long as the checkpoint folder's owner keeps them.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    path = folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

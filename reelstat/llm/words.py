@@ -7,7 +7,8 @@ byte, read off one running sum, so a batch costs a few passes over its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -71,11 +72,11 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = stop
 
 
-def _word_bounds(part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_bounds(part: np.ndarray, at: np.ndarray, spaces: Sequence[int] = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a slice start and end; no word crosses a row bound."""
     inside = np.ones(len(part) + 1, bool)
     inside[-1] = False
-    for space in SPACES:
+    for space in spaces:
         inside[:-1] &= part != space
     edge = np.zeros(len(part) + 1, bool)
     edge[at] = True
@@ -105,6 +106,34 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.
         yield row, _running_hash(part, lower)(starts, ends), np.searchsorted(starts, at)
 
 
+@dataclass
+class PieceWords:
+    """The words of a slice of texts: row, piece and hash of each, and the bytes it was read from."""
+
+    row: np.ndarray
+    piece: np.ndarray
+    hashes: np.ndarray
+    part: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def text(self, at: int) -> str:
+        """One word, with A-Z as a-z."""
+        return self.part[self.starts[at] : self.ends[at]].tobytes().lower().decode()
+
+
+def piece_words(texts: pa.Array, spaces: bytes, breaks: bytes) -> Iterator[PieceWords]:
+    """Words between ``spaces``, in pieces between ``breaks``, slice by slice; A-Z count as a-z.
+
+    Consecutive words lie in one piece if their ``piece`` is the same number.
+    """
+    for first, part, at in _slices(texts):
+        starts, ends = _word_bounds(part, at, spaces + breaks)
+        row = np.searchsorted(at, starts, "right") - 1
+        broken = np.flatnonzero(np.isin(part, np.frombuffer(breaks, np.uint8)))
+        yield PieceWords(first + row, row + np.searchsorted(broken, starts), _running_hash(part, lower=True)(starts, ends), part, starts, ends)
+
+
 def _lines(part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, number, start and end without outer spaces of every line of a slice that has a word."""
     starts, ends = _word_bounds(part, at)
