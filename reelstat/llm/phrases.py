@@ -16,10 +16,12 @@ from reelstat.llm.tables import documents, written
 from reelstat.llm.words import PieceWords, piece_words, window_hashes
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
-#: Words that a task counts before it sends the counts on.
-CHUNK = 1 << 21
+#: Different runs of words that a task holds before it sends their counts on, and rows in one batch of these.
+CHUNK, BATCH = 1 << 20, 1 << 16
 #: Most bits of a filter of phrases: 8 MB, however many phrases there are.
 FILTER_BITS = 1 << 26
+#: Groups that find their own best phrases first; width of the score ranges in which a floor is sought.
+GROUPS, RANGE = 64, 1000
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[PieceWords, np.ndarray, np.ndarray, list[str]]]:
@@ -63,9 +65,11 @@ def phrase_counts(docs: DataFrame, width: int, least: int, wanted: Callable[[np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def sent() -> pa.RecordBatch:
+        def sent() -> Iterator[pa.RecordBatch]:
             runs, n = summed(np.concatenate([r for r, _ in held]), np.concatenate([n for _, n in held]))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (*runs.view(np.int64).T, n)], [*names, "a"])
+            for k in range(0, len(n), BATCH):
+                columns = (*runs[k : k + BATCH].view(np.int64).T, n[k : k + BATCH])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*names, "a"])
 
         for batch in batches:
             for words, ids, _, _ in _pieces(batch):
@@ -79,10 +83,10 @@ def phrase_counts(docs: DataFrame, width: int, least: int, wanted: Callable[[np.
                 held.append(summed(ids[at[:, None] + np.arange(width)], np.ones(len(at), np.int64)))
                 size += len(held[-1][1])
                 if size >= CHUNK:
-                    yield sent()
+                    yield from sent()
                     held, size = [], 0
         if held:
-            yield sent()
+            yield from sent()
 
     counted = docs.mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "a"]))
     return counted.groupBy(*names).agg(F.sum("a").alias("a")).filter(F.col("a") >= least)
@@ -115,10 +119,12 @@ def _score(a: str, left: str, right: str) -> Column:
     return F.expr(f"(cast(1000000 as decimal(38, 0)) * {a} * {a}) div (cast({left} as decimal(38, 0)) * {right})")
 
 
-def _thresholds(pairs: DataFrame, reach: int) -> DataFrame:
-    """The score of each language's pair number ``reach``, best first; 0 if it has fewer."""
-    best = pairs.select("lang", "score", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("score"))).alias("i")).filter(F.col("i") <= reach)
-    return best.groupBy("lang").agg(F.when(F.count("*") == reach, F.min("score")).otherwise(0).alias("floor"))
+def _floors(pairs: DataFrame, reach: int) -> DataFrame:
+    """A score that at least ``reach`` pairs of a language have, as high as its range allows; 0 if there are fewer."""
+    ranges = pairs.groupBy("lang", F.expr(f"score div {RANGE}").alias("i")).agg(F.count("*").alias("n"))
+    above = F.sum("n").over(W.partitionBy("lang").orderBy(F.desc("i")))
+    high = F.when(F.col("above") >= reach, F.col("i") * RANGE)
+    return ranges.withColumn("above", above).groupBy("lang").agg(F.coalesce(F.max(high), F.lit(0)).alias("floor"))
 
 
 def _survivors(docs: DataFrame, words: DataFrame, pairs: DataFrame, floors: DataFrame, least: int, percent: int) -> DataFrame:
@@ -176,7 +182,7 @@ def collocations(docs: DataFrame, limit: int = 2000, least: int = 10, percent: i
     pairs = written(pairs.withColumn("score", _score("a", "l", "r")).withColumn("growth", F.expr("(cast(1000000 as decimal(38, 0)) * a) div l")), "pairs")
     reach = 2 * limit
     while True:
-        floors = written(_thresholds(pairs, reach), "floors")
+        floors = written(_floors(pairs, reach), "floors")
         found = written(_survivors(docs, words, pairs, floors, least, percent), "phrases")
         counts = floors.join(found.groupBy("lang").agg(F.count("*").alias("found")), "lang", "left")
         if counts.filter(f"floor > 0 and coalesce(found, 0) < {limit}").isEmpty():
@@ -185,9 +191,11 @@ def collocations(docs: DataFrame, limit: int = 2000, least: int = 10, percent: i
     for k in (1, 2, 3):
         found = found.join(words.select(F.col("id").alias(f"w{k}"), F.col("word").alias(f"t{k}")), f"w{k}", "left")
     found = found.withColumn("phrase", F.concat_ws(" ", "t1", "t2", "t3"))
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    total = every.groupBy("lang").agg(F.sum("n").alias("n"))
-    best = found.withColumn("rank", rank).filter(F.col("rank") <= limit).join(total, "lang")
+    # First within groups, so that no task ranks all phrases of a language.
+    for own in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(GROUPS))], ["lang"]):
+        rank = F.row_number().over(W.partitionBy(*own).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        found = found.withColumn("rank", rank).filter(F.col("rank") <= limit)
+    best = found.join(every.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
     return best.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
