@@ -184,15 +184,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ``pages`` table as WARC archives, read them back and say how each page is stored."""
     path = folder(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    records = read_archives(spark, path).withColumn("bytes", F.octet_length("payload").cast("long")).withColumn("digest", F.sha2("payload", 256))
+    digest = F.when(F.col("record_type") == "response", F.unhex(F.sha2("payload", 256)))
+    records = read_archives(spark, path).withColumn("bytes", F.octet_length("payload").cast("long")).withColumn("digest", digest)
     captures = assemble_captures(written(records.drop("payload", "target_uri", "date"), "records"))
-    pages = written(captures.select("capture.*", F.get("metadata", F.lit(0))["fields"]["page-id"].cast("long").alias("page_id")), "captures")
+    own = [f"capture.{c}" for c in ("record_id", "record_type", "refers_to", "bytes", "digest")]
+    pages = written(captures.select(*own, F.get("metadata", F.lit(0))["fields"]["page-id"].cast("long").alias("page_id")), "captures")
     stored = pages.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.struct("page_id", "bytes", "digest").alias("first"))
     rows = pages.select("page_id", "record_type", "refers_to", "bytes", "digest").join(stored, "refers_to", "left")
     return rows.select(
         "page_id",
         F.coalesce("first.bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("first.digest", "digest").alias("payload_digest"),
+        F.lower(F.hex(F.coalesce("first.digest", "digest"))).alias("payload_digest"),
         "record_type",
         F.col("first.page_id").alias("refers_to"),
     )
