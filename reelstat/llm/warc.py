@@ -17,7 +17,7 @@ from reelstat.llm.tables import folder, written
 
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Payload bytes in one archive file, before compression, and in one batch of records that a task returns.
+#: Payload bytes in one archive file, about, before compression, and in one batch of records that a task returns.
 FILE_BYTES, BATCH_BYTES = 64 << 20, 8 << 20
 #: Record types that stand for a capture.
 CAPTURES = ("response", "revisit", "resource", "conversion")
@@ -52,8 +52,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: st
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    rows = pages.join(_revisits(pages, least_bytes), "page_id", "left").repartition(math.ceil((total + 1) / FILE_BYTES), F.coalesce("page_id", F.xxhash64("html")))
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    rows = pages.join(_revisits(pages, least_bytes), "page_id", "left")
     # Pages without an id still need names for their records.
     rows = rows.withColumn("name", F.coalesce(F.col("page_id").cast("string"), F.uuid()))
 
@@ -77,7 +77,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: st
     metadata = _record("metadata", named("metadata", F.col("name")), date, http | {"Content-Type": "application/warc-fields", "WARC-Concurrent-To": own}, about)
     records = rows.select(F.explode(F.array(F.when(seen, revisit).otherwise(response), request, metadata)).alias("value"))
     # The separator of the text format is what closes a record.
-    records.write.text(path, compression="gzip", lineSep=END * 2)
+    records.write.option("maxRecordsPerFile", 3 * math.ceil(FILE_BYTES / (mean + 1))).text(path, compression="gzip", lineSep=END * 2)
 
 
 def _headers(stream: io.BufferedIOBase) -> list[tuple[str, str]]:
