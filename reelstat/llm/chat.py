@@ -53,21 +53,24 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ends one. Paths rank by their mean score (null: 0), ties by the last
     message's id. Joins of the table with itself double the known ancestors
     each round, so a thread of n messages takes log2(n) rounds. Exact copies
-    of a message count once; messages in a loop have no path. Messages with a
+    of a message count once; messages in a loop or below one have no path. Messages with a
     null ``tree_id`` form one tree.
     """
     # As a field of a struct, a null id equals another one in joins.
     nodes = written(messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", "role", "text", "score").dropDuplicates(["tree_id", "message_id"]), "messages")
     ids = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     up = written(nodes.join(ids, ["tree_id", "parent_id"]).select("tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("above")), "ancestors")
-    leaves = nodes.select("tree_id", F.col("message_id").alias("node")).join(up.select("tree_id", F.col("above").alias("node")), ["tree_id", "node"], "left_anti")
+    largest = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    ups = [up]
+    while not ups[-1].isEmpty() and 1 << len(ups) - 1 < largest:
+        further = ups[-1].select("tree_id", F.col("node").alias("above"), F.col("above").alias("next"))
+        ups.append(written(ups[-1].join(further, ["tree_id", "above"]).select("tree_id", "node", F.col("next").alias("above")), "ancestors"))
+    # More ancestors than messages: these lie in a loop or below one.
+    rooted = nodes.select("tree_id", F.col("message_id").alias("node")).join(ups[-1], ["tree_id", "node"], "left_anti")
+    leaves = rooted.join(up.select("tree_id", F.col("above").alias("node")), ["tree_id", "node"], "left_anti")
     path = leaves.select("tree_id", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("back"))
-    step = 1
-    while not up.isEmpty() and step < 1 << 40:
-        path = written(path.unionByName(path.join(up, ["tree_id", "node"]).select("tree_id", "leaf", F.col("above").alias("node"), (F.col("back") + step).alias("back"))), "paths")
-        further = up.select("tree_id", F.col("node").alias("above"), F.col("above").alias("next"))
-        up = written(up.join(further, ["tree_id", "above"]).select("tree_id", "node", F.col("next").alias("above")), "ancestors")
-        step *= 2
+    for k, up in enumerate(ups[:-1]):
+        path = written(path.unionByName(path.join(up, ["tree_id", "node"]).select("tree_id", "leaf", F.col("above").alias("node"), (F.col("back") + (1 << k)).alias("back"))), "paths")
     full = path.join(nodes.withColumnRenamed("message_id", "node"), ["tree_id", "node"])
     rank = F.row_number().over(W.partitionBy("tree_id").orderBy(F.desc("worth"), "leaf"))
     ranked = full.groupBy("tree_id", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("worth"), F.max("back").alias("length")).withColumn("branch", rank)

@@ -40,9 +40,20 @@ def encoder(vocabulary: str):
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_ids(encoding, text: str | None) -> np.ndarray:
+@cache
+def _reference(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(vocabulary: str, text: str | None) -> np.ndarray:
     """Ids of a whole text (null: empty) and the end id."""
-    return np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
+    try:
+        ids = encoder(vocabulary).encode(text or "", allowed_special="all")
+    except ValueError:  # its patterns give up on white space of several 100,000 characters
+        ids = _reference(vocabulary).encode(text, add_special_tokens=False).ids
+    return np.array([*ids, END_ID], "<u4")
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, window: int, keep_ids: bool = False) -> DataFrame:
@@ -50,11 +61,10 @@ def cut_documents(docs: DataFrame, vocabulary: str, window: int, keep_ids: bool
     schema = PIECES + (", ids array<int>" if keep_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = token_ids(encoding, text.as_py())
+                ids = token_ids(vocabulary, text.as_py())
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), *([piece.astype("i4")] if keep_ids else [])))
@@ -126,8 +136,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 2048, group_d
 
     ship_package()
     pieces = cut_documents(docs, vocabulary, window, keep_ids).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-    schema = PIECES + (", ids array<int>" if keep_ids else "") + ", sequence_id long, offset long"
-    return pieces.groupBy("part").applyInPandas(pack, schema)
+    schema = PIECES.replace("doc_id long", "doc_id string") + (", ids array<int>" if keep_ids else "") + ", sequence_id long, offset long"
+    # As text, since pandas would round large ids next to a null one.
+    packed = pieces.withColumn("doc_id", F.col("doc_id").cast("string")).groupBy("part").applyInPandas(pack, schema)
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -12,14 +12,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reelstat.functions.shipping import ship_package
+from reelstat.llm.sieve import bitmap, holds
 from reelstat.llm.tables import documents, written
 from reelstat.llm.words import PieceWords, piece_words, window_hashes
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Different runs of words that a task holds before it sends their counts on, and rows in one batch of these.
 CHUNK, BATCH = 1 << 20, 1 << 16
-#: Most bits of a filter of phrases: 8 MB, however many phrases there are.
-FILTER_BITS = 1 << 26
 #: Groups that find their own best phrases first; width of the score ranges in which a floor is sought.
 GROUPS, RANGE = 64, 1000
 
@@ -93,25 +92,14 @@ def phrase_counts(docs: DataFrame, width: int, least: int, wanted: Callable[[np.
 
 
 def _filter(pairs: DataFrame) -> np.ndarray:
-    """A bitmap of the hashes of pairs: it may let others through, but misses none."""
-    bits = min(FILTER_BITS, 1 << max(16, (16 * pairs.count()).bit_length()))
+    """A bitmap of the hashes that ``wanted`` of :func:`phrase_counts` gets for these pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.stack([batch.column(c).to_numpy().view(np.uint64) for c in ("w1", "w2")], axis=1)
-            at = window_hashes(ids.ravel(), 2)[::2] & np.uint64(bits - 1)
-            slots = [(at >> np.uint64(6)).astype(np.int64), (np.uint64(1) << (at & np.uint64(63))).view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(s) for s in slots], ["slot", "bit"])
+            yield pa.RecordBatch.from_arrays([pa.array(window_hashes(ids.ravel(), 2)[::2].view(np.int64))], ["hash"])
 
-    found = pairs.select("w1", "w2").mapInArrow(run, "slot long, bit long").groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(bits // 64, np.uint64)
-    out[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return out
-
-
-def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(64 * len(bitmap) - 1)
-    return (bitmap[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return bitmap(pairs.select("w1", "w2").mapInArrow(run, "hash long"), "hash")
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -134,7 +122,7 @@ def _survivors(docs: DataFrame, words: DataFrame, pairs: DataFrame, floors: Data
     grown = pairs.filter("greatest(growth, score) >= floor")
     best = pairs.filter("score >= floor")
     heads, tails = _filter(grown), _filter(best)
-    triples = written(phrase_counts(docs, 3, least, lambda hashes: _holds(heads, hashes[:-1]) | _holds(tails, hashes[1:])), "triples")
+    triples = written(phrase_counts(docs, 3, least, lambda hashes: holds(heads, hashes[:-1]) | holds(tails, hashes[1:])), "triples")
 
     longer = triples.select("w1", "w2", "a").unionByName(triples.select(F.col("w2").alias("w1"), F.col("w3").alias("w2"), "a"))
     longer = longer.groupBy("w1", "w2").agg(F.max("a").alias("longer"))

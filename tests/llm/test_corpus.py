@@ -153,6 +153,22 @@ def test_packing(docs, texts):
     assert {len(r.ids) for r in padded_sequences(pieces, 256).collect()} == {256}
 
 
+def test_packing_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    from reelstat.llm.packing import pack_documents, read_vocabulary, token_ids
+
+    vocabulary = read_vocabulary(os.environ["TOKENIZER_DIR"])
+    tokenizer = Tokenizer.from_str(vocabulary)
+    for size in (300_000, 1_000_000):
+        for space in (" ", "\n"):
+            text = f"a{space * size}b"
+            assert token_ids(vocabulary, text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    large = (1 << 62) + 1
+    docs = spark.createDataFrame([(None, "without id"), (large, "large id")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in pack_documents(docs, vocabulary).collect()} == {None, large}
+
+
 def test_rules(spark, docs, texts):
     from reelstat.llm.rules import judge_documents
 
@@ -205,6 +221,17 @@ def test_reply_trees(spark):
     assert [done[1, 1].formatted[s.start : s.end] for s in done[1, 1].loss] == ["high"]
 
 
+def test_replies_in_loops(spark):
+    from reelstat.llm.chat import reply_paths
+
+    # 1-2-3 is a thread; 4 and 5 answer each other, and 6 and 7 follow them; 8 answers itself.
+    parents = {1: None, 2: 1, 3: 2, 4: 5, 5: 4, 6: 5, 7: 6, 8: 8}
+    rows = [(1, i, p, "user", f"made up {i}", 0.0) for i, p in parents.items()]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    assert sorted((r.depth, r.text) for r in reply_paths(messages, 9).collect()) == [(k, f"made up {k + 1}") for k in range(3)]
+    assert reply_paths(messages.limit(0)).count() == 0
+
+
 def test_conversation_without_id(spark):
     from reelstat.llm.chat import format_trees, read_back, read_turns, threads
 

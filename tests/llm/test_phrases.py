@@ -65,10 +65,10 @@ def test_collocations(spark, rows, limit, least):
 
 
 def test_small_chunks_and_filters(spark, rows, monkeypatch):
-    from reelstat.llm import phrases
+    from reelstat.llm import phrases, sieve
 
     monkeypatch.setattr(phrases, "CHUNK", 50)
-    monkeypatch.setattr(phrases, "FILTER_BITS", 64)  # nearly every phrase passes
+    monkeypatch.setattr(sieve, "BITS", 64)  # nearly every phrase passes
     got = phrases.collocations(spark.createDataFrame(rows, SCHEMA), 5, 4)
     assert sorted(tuple(r) for r in got.collect()) == brute_force(rows, 5, 4)
 
