@@ -35,7 +35,8 @@ from reelstat.operators import (
     summary,
     uploads,
 )
-from reelstat.session import checkpoint_dir, cut_lineage
+from reelstat.plans.reports import Report
+from reelstat.session import checkpoint_dir
 from reelstat.sources.tables import read_movies, read_ratings, read_uploads, table_path
 
 
@@ -119,12 +120,11 @@ def dispersion_count_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.kendall_tau(disp, "stddev", "n_ratings")
 
 
-def dispersion_popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson and Kendall correlation of dispersion with popularity over movies."""
-    # One row per movie, read by both coefficients: materialise it once.
-    disp = cut_lineage(
-        summary.rating_dispersion(_ratings(spark, data_dir), "movie_id").where(F.col("stddev").isNotNull())
-    )
+def dispersion_popularity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pearson and Kendall correlation of dispersion with popularity over movies; writes ``movie_rating_dispersion``."""
+    report = Report(spark, "dispersion_popularity_report", out_dir)
+    # One row per movie, read by both coefficients.
+    disp = report.write(movie_rating_dispersion(spark, data_dir), "movie_rating_dispersion").where(F.col("stddev").isNotNull())
     p = correlation.pearson(disp, "stddev", "n_ratings", n_name="n_movies")
     k = correlation.kendall_tau(disp, "stddev", "n_ratings").select(F.col("tau").alias("kendall_tau"))
     return combine_rows(p, k).select("pearson", "kendall_tau", "n_movies")
@@ -133,17 +133,27 @@ def dispersion_popularity_report(spark: SparkSession, data_dir: str) -> DataFram
 # Yearly trend and cohorts
 
 
-def yearly_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean rating and rating count per UTC calendar year."""
-    return cohorts.yearly_trend(_ratings(spark, data_dir))
+def yearly_trend_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating and rating count per UTC calendar year.
+
+    Writes them as ``yearly_trend``, their correlation as
+    ``yearly_volume_correlation`` and their curves as ``yearly_trend_curves``.
+    """
+    report = Report(spark, "yearly_trend_report", out_dir)
+    years = report.write(cohorts.yearly_trend(_ratings(spark, data_dir)), "yearly_trend")
+    report.measure(_volume_correlation(years), "yearly_volume_correlation")
+    report.write(_yearly_curves(years), "yearly_trend_curves")
+    return years.orderBy("year")
+
+
+def _volume_correlation(years: DataFrame) -> DataFrame:
+    known = years.where(F.col("year").isNotNull() & F.col("avg_rating").isNotNull())
+    return correlation.pearson(known, "n_ratings", "avg_rating", n_name="n_years")
 
 
 def yearly_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r across years between the yearly rating count and the yearly mean."""
-    years = cohorts.yearly_trend(_ratings(spark, data_dir)).where(
-        F.col("year").isNotNull() & F.col("avg_rating").isNotNull()
-    )
-    return correlation.pearson(years, "n_ratings", "avg_rating", n_name="n_years")
+    return _volume_correlation(cohorts.yearly_trend(_ratings(spark, data_dir)))
 
 
 def early_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +187,17 @@ def cohort_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_transitions(cohorts.early_cohorts(_ratings(spark, data_dir)))
 
 
-def early_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High and low cohort sizes and how many high movies stay high."""
-    return cohorts.cohort_summary(cohorts.early_cohorts(_ratings(spark, data_dir)))
+def early_cohort_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """High and low cohort sizes and how many high movies stay high.
+
+    Writes ``early_cohorts``, ``cohort_yearly_counts`` and ``cohort_count_curves``.
+    """
+    report = Report(spark, "early_cohort_report", out_dir)
+    r = _ratings(spark, data_dir)
+    early = report.write(cohorts.early_cohorts(r), "early_cohorts")
+    counts = report.write(cohorts.cohort_yearly_counts(r, early), "cohort_yearly_counts")
+    report.write(_cohort_curves(counts), "cohort_count_curves")
+    return cohorts.cohort_summary(early)
 
 
 def early_mean_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,9 +239,16 @@ def bucket_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.bucket_movie_means(_ratings(spark, data_dir))
 
 
-def heavy_light_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average movie mean rating per activity bucket, every bucket present."""
-    return activity.bucket_mean_rating(_ratings(spark, data_dir))
+def heavy_light_user_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Average movie mean rating per activity bucket, every bucket present.
+
+    Writes ``bucket_movie_means`` and ``bucket_mean_curve``.
+    """
+    report = Report(spark, "heavy_light_user_report", out_dir)
+    report.write(bucket_movie_means(spark, data_dir), "bucket_movie_means")
+    buckets = activity.bucket_mean_rating(_ratings(spark, data_dir))
+    report.write(_bucket_curve(buckets), "bucket_mean_curve")
+    return buckets
 
 
 def bucket_share_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,27 +289,29 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.latest_ratings(_ratings(spark, data_dir))
 
 
-def load_movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with one row per movie id."""
-    return profiles.load_catalogue(_movies(spark, data_dir))
+def load_movie_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue with one row per movie id; also written as ``movie_catalogue``."""
+    return Report(spark, "load_movie_catalogue", out_dir).write(profiles.load_catalogue(_movies(spark, data_dir)), "movie_catalogue")
 
 
-def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per catalogued movie."""
-    return profiles.movie_profile(_ratings(spark, data_dir), _movies(spark, data_dir))
+def movie_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One wide row per catalogued movie; also written as ``movie_profile``."""
+    return Report(spark, "movie_profile", out_dir).write(profiles.movie_profile(_ratings(spark, data_dir), _movies(spark, data_dir)), "movie_profile")
 
 
-def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per user."""
-    return profiles.user_profile(_ratings(spark, data_dir))
+def user_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One wide row per user; also written as ``user_profile``."""
+    return Report(spark, "user_profile", out_dir).write(profiles.user_profile(_ratings(spark, data_dir)), "user_profile")
 
 
 # Uploads
 
 
-def ingest_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid uploaded ratings with their first arrival."""
-    return uploads.ingest_uploads(_uploads(spark, data_dir))
+def ingest_rating_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct valid uploaded ratings with their first arrival, also written as ``ingested_uploads``; invalid lines go to ``upload_rejects``."""
+    report = Report(spark, "ingest_rating_uploads", out_dir)
+    report.write(upload_rejects(spark, data_dir), "upload_rejects")
+    return report.write(uploads.ingest_uploads(_uploads(spark, data_dir)), "ingested_uploads")
 
 
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +319,12 @@ def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_rejects(_uploads(spark, data_dir))
 
 
-def merge_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per (user, movie) after upserting valid uploads into the log."""
-    return uploads.merge_uploads(_ratings(spark, data_dir), _uploads(spark, data_dir))
+def merge_rating_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current rating per (user, movie) after upserting valid uploads into the log.
+
+    Replaces the table ``current_ratings``; the same uploads give the same table again.
+    """
+    return Report(spark, "merge_rating_uploads", out_dir).write(uploads.merge_uploads(_ratings(spark, data_dir), _uploads(spark, data_dir)), "current_ratings")
 
 
 def upload_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,32 +348,43 @@ def movie_count_density(
     return density.kde(counts, "n_ratings", lo, hi, points, scale)
 
 
-def movie_popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density of per-movie rating counts on 200 points from 0 to 200, scaled by total rows."""
-    return movie_count_density(spark, data_dir, 0.0, 200.0, 200, "sum")
+def _count_density(report: Report, ratings: DataFrame, kind: str, grid: int) -> DataFrame:
+    """Write the rows per movie or user and their mean, and return the density of the counts on 0 to ``grid``."""
+    counts = report.write(summary.rating_counts(ratings, f"{kind}_id"), f"{kind}_rating_counts")
+    report.measure(counts.agg(F.avg("n_ratings").alias("mean_count"), F.count("*").alias("n_groups")), f"mean_count_per_{kind}")
+    return density.kde(counts, "n_ratings", 0.0, float(grid), grid, "sum")
+
+
+def movie_popularity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Density of per-movie rating counts on 200 points from 0 to 200, scaled by total rows.
+
+    Writes ``movie_rating_counts`` and ``mean_count_per_movie``.
+    """
+    return _count_density(Report(spark, "movie_popularity_report", out_dir), _ratings(spark, data_dir), "movie", 200)
+
 
+def user_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Density of per-user rating counts on 2000 points from 0 to 2000, scaled by total rows.
 
-def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density of per-user rating counts on 2000 points from 0 to 2000, scaled by total rows."""
-    counts = summary.rating_counts(_ratings(spark, data_dir), "user_id")
-    return density.kde(counts, "n_ratings", 0.0, 2000.0, 2000, "sum")
+    Writes ``user_rating_counts`` and ``mean_count_per_user``.
+    """
+    return _count_density(Report(spark, "user_activity_report", out_dir), _ratings(spark, data_dir), "user", 2000)
 
 
-def movie_mean_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """500-point spline through the movie mean-rating bin totals, clipped at zero."""
-    hist = summary.mean_rating_histogram(_ratings(spark, data_dir), "movie_id")
+def movie_mean_distribution_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """500-point spline through the movie mean-rating bin totals, clipped at zero; writes the bins as ``movie_mean_histogram``."""
+    hist = Report(spark, "movie_mean_distribution_report", out_dir).write(movie_mean_histogram(spark, data_dir), "movie_mean_histogram")
     return series.spline_resample(hist, [], "bin", "total_ratings", 500, lower=0.0)
 
 
-def user_mean_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """500-point spline through the user mean-rating bin totals, clipped at zero."""
-    hist = summary.mean_rating_histogram(_ratings(spark, data_dir), "user_id")
+def user_mean_distribution_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """500-point spline through the user mean-rating bin totals, clipped at zero; writes the bins as ``user_mean_histogram``."""
+    hist = Report(spark, "user_mean_distribution_report", out_dir).write(user_mean_histogram(spark, data_dir), "user_mean_histogram")
     return series.spline_resample(hist, [], "bin", "total_ratings", 500, lower=0.0)
 
 
-def yearly_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """500-point splines of the yearly mean rating and the yearly rating count."""
-    years = cohorts.yearly_trend(_ratings(spark, data_dir)).where(F.col("year").isNotNull())
+def _yearly_curves(years: DataFrame) -> DataFrame:
+    years = years.where(F.col("year").isNotNull())
     long = years.select(
         F.explode(
             F.array(
@@ -356,10 +397,13 @@ def yearly_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.spline_resample(long, ["measure"], "year", "y", 500)
 
 
-def cohort_count_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """300-point splines of the yearly rating counts of the high and low cohorts."""
-    r = _ratings(spark, data_dir)
-    counts = cohorts.cohort_yearly_counts(r, cohorts.early_cohorts(r)).where(F.col("year").isNotNull())
+def yearly_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """500-point splines of the yearly mean rating and the yearly rating count."""
+    return _yearly_curves(cohorts.yearly_trend(_ratings(spark, data_dir)))
+
+
+def _cohort_curves(counts: DataFrame) -> DataFrame:
+    counts = counts.where(F.col("year").isNotNull())
     long = counts.select(
         F.explode(
             F.array(
@@ -372,10 +416,18 @@ def cohort_count_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.spline_resample(long, ["cohort"], "year", "y", 300)
 
 
+def cohort_count_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """300-point splines of the yearly rating counts of the high and low cohorts."""
+    return _cohort_curves(cohort_yearly_counts(spark, data_dir))
+
+
+def _bucket_curve(buckets: DataFrame) -> DataFrame:
+    return series.spline_resample(buckets, [], "bucket", "avg_rating", 1000)
+
+
 def bucket_mean_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """1000-point spline of the per-bucket average movie rating over the bucket number."""
-    per_bucket = activity.bucket_mean_rating(_ratings(spark, data_dir))
-    return series.spline_resample(per_bucket, [], "bucket", "avg_rating", 1000)
+    return _bucket_curve(activity.bucket_mean_rating(_ratings(spark, data_dir)))
 
 
 # Approximate measures
@@ -443,14 +495,13 @@ def project_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.principal_scores(_vectors(spark, data_dir), n_components=2)
 
 
-def movie_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster map: principal-component scores and four-means cluster per catalogued movie."""
+def movie_cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cluster map: principal-component scores and four-means cluster per catalogued movie; also written as ``movie_cluster_map``."""
     vec = _vectors(spark, data_dir)
     scores = projection.principal_scores(vec, n_components=2)
     clusters = clustering.kmeans(vec, k=4, seed=0)
-    return scores.join(clusters.select("movie_id", "cluster"), "movie_id").select(
-        "movie_id", "pc1", "pc2", "cluster"
-    )
+    placed = scores.join(clusters.select("movie_id", "cluster"), "movie_id").select("movie_id", "pc1", "pc2", "cluster")
+    return Report(spark, "movie_cluster_report", out_dir).write(placed, "movie_cluster_map")
 
 
 # The whole study
