@@ -116,6 +116,34 @@ def test_held_out_ratings_have_no_influence(spark, sf0001):
         assert before[user] == (movie, pytest.approx(predicted, abs=1e-7), pytest.approx(baseline, abs=1e-9))
 
 
+def test_user_segments_are_nearest_to_their_own_mean(spark, sf0001, scratch_dir):
+    best = current(load_tables(spark, sf0001)["ratings"].collect())
+    users, movies = (sorted({pair[k] for pair in best}) for k in (0, 1))
+    x = np.full((len(users), len(movies)), np.nan)
+    for (user, movie), (_, rating) in best.items():
+        x[users.index(user), movies.index(movie)] = rating
+    x -= np.nanmean(x, axis=0)
+    x[np.abs(x) < 1e-9] = 0
+    got = {r.user_id: r for r in tastes.user_similarity_segments(spark, sf0001, scratch_dir).collect()}
+    assert [got[u].mean_deviation for u in users] == pytest.approx(np.nanmean(x, axis=1), abs=2e-9)
+    x = np.nan_to_num(x)
+    length = np.sqrt((x**2).sum(axis=1))
+    assert all((got[u].segment is None) == (n == 0) for u, n in zip(users, length, strict=True))
+    x = x[length > 0] / length[length > 0, None]
+    own = np.array([got[u].segment for u, n in zip(users, length, strict=True) if n])
+    assert list(dict.fromkeys(own)) == [0, 1, 2, 3]
+    far = np.stack([((x - x[own == g].mean(axis=0)) ** 2).sum(axis=1) for g in range(4)], axis=1)
+    assert (far[np.arange(len(own)), own] <= far.min(axis=1) + 1e-9).all()
+    assert sum(r.n_users for r in spark.read.parquet(f"{scratch_dir}/segment_buckets").collect()) == len(users)
+
+
+def test_too_few_vectors_for_segments(spark):
+    ratings = fixture_ratings(spark, [(1, 10, 4.0, 1), (2, 10, 2.0, 1), (3, 10, 4.0, 1)])
+    from reelstat.operators import segments
+
+    assert segments.user_segments(segments.deviations(ratings)).count() == 0
+
+
 def test_no_ratings(spark, sf0001):
     none = load_tables(spark, sf0001)["ratings"].limit(0)
     assert effects.adjusted_ratings(none).count() == effects.predict_last(none).count() == likes.liked_together(likes.liked_movies(none)).count() == 0
