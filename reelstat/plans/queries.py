@@ -490,6 +490,17 @@ def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.kmeans(_vectors(spark, data_dir), k=4, seed=0)
 
 
+def cluster_number_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The best of ten k-means partitions of the movies into two to eight clusters each.
+
+    The lowest cost for each number of clusters is logged and written as ``cluster_costs``.
+    """
+    report = Report(spark, "cluster_number_study", out_dir)
+    found = report.write(clustering.partitions(_vectors(spark, data_dir), range(2, 9)), "movie_partitions")
+    report.measure(found.groupBy("k").agg(F.min("cost").alias("cost")), "cluster_costs")
+    return found
+
+
 def project_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the movies on the first two principal components of their filled vectors."""
     return projection.principal_scores(_vectors(spark, data_dir), n_components=2)
