@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.shipping import ship_package
 from reelstat.llm.packed import gather, scatter, schema
-from reelstat.llm.tables import documents
+from reelstat.llm.tables import documents, own_id
 from reelstat.llm.words import window_hashes, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Text that one group of documents holds; as many buckets take the windows.
 PART_BYTES = 4 << 20
-NO_ID = (1 << 63) - 1
 
 
 def levels(length: int) -> list[int]:
@@ -130,13 +129,13 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     Returns ``doc_id, n_words, n_removed`` and the kept words, joined by one
     space, as ``text``. Null and empty texts have no words. Windows are judged
     on the input, so the order of removal doesn't matter. Rows that repeat a
-    ``doc_id`` must repeat its text, and keep or lose the same words. A null
-    id counts as the greatest. Other columns are ignored.
+    ``doc_id`` must repeat its text, and keep or lose the same words. Documents
+    without an id count as greater than others, each text as a document of its
+    own, in the order of a hash. Other columns are ignored.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / PART_BYTES)) | 1
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    dealt = docs.select(_part(doc_id, parts).alias("bucket"), doc_id.alias("doc_id"), "text")
+    dealt = docs.select(_part(own_id(), parts).alias("bucket"), own_id().alias("doc_id"), "text", F.col("doc_id").cast("long").alias("own"))
     steps = levels(length)
     sifted = len(steps) > 1
 
@@ -151,7 +150,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
 
     def keep(texts: pa.Table, found: pa.Table) -> pa.Table:
         marks, rows = _marks(found), []
-        for doc, text in zip(texts.column("doc_id").to_pylist(), texts.column("text"), strict=True):
+        for doc, own, text in zip(texts.column("doc_id").to_pylist(), texts.column("own").to_pylist(), texts.column("text"), strict=True):
             words = WORD.findall(text.as_py() or "")
             edges = np.zeros(len(words) + 1, np.int32)
             at = marks.get(doc, np.zeros(0, np.int32))
@@ -159,7 +158,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             np.add.at(edges, at, 1)
             np.add.at(edges, at + length, -1)
             kept = [w for w, c in zip(words, np.cumsum(edges).tolist(), strict=False) if not c]
-            rows.append((None if doc == NO_ID else doc, len(words), len(words) - len(kept), " ".join(kept)))
+            rows.append((own, len(words), len(words) - len(kept), " ".join(kept)))
         columns = zip(*rows, strict=True) if rows else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(),) * 3 + (pa.string(),), strict=True)], ["doc_id", "n_words", "n_removed", "text"])
 

@@ -185,8 +185,10 @@ def find_private(docs: DataFrame, sample: int = 4000) -> DataFrame:
     field = docs.join(chosen, "doc_id").filter("text is not null").select("doc_id", "text").groupBy().applyInPandas(learn, "field array<double>").first()
     numbers = np.array(field["field"]) if field else np.concatenate([x.ravel() for x in train_field([])])
     weights, chain = numbers[:-25].reshape(-1, 5), numbers[-25:].reshape(5, 5)
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, schema)
+    # As text, since pandas rounds large ids in a column with nulls.
+    schema = "doc_id string, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
+    found = docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(run, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -251,3 +251,16 @@ def test_private_data(spark):
     rows = {r.doc_id: r for r in find_private(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()}
     assert set(rows[1].base.split(",")) <= set(rows[1].spans.split(",")) and rows[2].spans == rows[3].base == ""
     assert hashlib.sha256(rows[2].base.encode()).hexdigest().startswith("e3b0c442")
+
+
+def test_documents_without_id(spark):
+    from reelstat.llm import lines, passages, private
+
+    words = [f"word{i}" for i in range(60)]
+    first, second = " ".join(words[:20]), " ".join(words[20:60])
+    large = (1 << 62) + 1
+    rows = spark.createDataFrame([(large, first), (None, first), (None, second)], "doc_id long, text string")
+    got = {(r.doc_id, r.n_words, r.n_removed) for r in passages.remove_repeats(rows).collect()}
+    assert got == {(large, 20, 0), (None, 20, 20), (None, 40, 0)}
+    assert {r.text for r in lines.without_repeated_lines(rows).collect()} == {first, second}
+    assert [r.doc_id for r in private.find_private(rows).orderBy("doc_id").collect()] == [None, None, large]
