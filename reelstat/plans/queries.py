@@ -20,9 +20,11 @@ from reelstat.operators import (
     approx,
     clustering,
     cohorts,
+    core,
     correlation,
     density,
     drift,
+    duplicates,
     genres,
     matrix,
     mixes,
@@ -32,11 +34,12 @@ from reelstat.operators import (
     quality,
     retention,
     series,
+    sittings,
     summary,
     uploads,
 )
 from reelstat.plans.reports import Report
-from reelstat.session import checkpoint_dir
+from reelstat.session import checkpoint_dir, stored
 from reelstat.sources.tables import read_movies, read_ratings, read_uploads, table_path
 
 
@@ -216,6 +219,29 @@ def genre_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_yearly_trend(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def user_genre_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that each user rates above or below what the movies and the user's other ratings suggest."""
+    return genres.user_genre_tastes(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
+def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies listed under several ids, with their own and their pooled ratings."""
+    return duplicates.duplicate_movies(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
+def core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ratings among users and movies that all have at least ten of them."""
+    return core.core_ratings(_ratings(spark, data_dir))
+
+
+def rating_session_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating by position in a sitting, beside the movies' usual means; every sitting is written to ``sittings``."""
+    report = Report(spark, "rating_session_report", out_dir)
+    placed = stored(sittings.sitting_positions(_ratings(spark, data_dir)), "sitting-positions")
+    report.write(sittings.sittings(placed), "sittings")
+    return sittings.position_means(placed)
+
+
 def rating_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating by position in each movie's history, beside the all-time mean."""
     return drift.rating_order_drift(_ratings(spark, data_dir))

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from helpers import fixture_ratings
-from reelstat.operators import effects, likes
-from reelstat.plans import tastes
+from reelstat.operators import core, effects, likes
+from reelstat.plans import queries, tastes
 from reelstat.sources.tables import load_tables
 
 
@@ -144,6 +144,27 @@ def test_too_few_vectors_for_segments(spark):
     assert segments.user_segments(segments.deviations(ratings)).count() == 0
 
 
+def test_core_ratings(spark, sf0001):
+    ratings = load_tables(spark, sf0001)["ratings"]
+    want = current(ratings.collect())
+    while True:
+        users, movies = (Counter(pair[k] for pair in want) for k in (0, 1))
+        kept = {(u, m): x for (u, m), x in want.items() if users[u] >= 10 and movies[m] >= 10}
+        if len(kept) == len(want):
+            break
+        want = kept
+    got = core.core_ratings(ratings)
+    assert want and {(r.user_id, r.movie_id): (r.ts, r.rating) for r in got.collect()} == want
+    assert core.core_ratings(got).count() == len(want)
+
+
+def test_sittings_cover_all_ratings(spark, sf0001, scratch_dir):
+    report = queries.rating_session_report(spark, sf0001, scratch_dir).orderBy("position").collect()
+    sat = spark.read.parquet(f"{scratch_dir}/sittings").collect()
+    assert report[0].n_ratings == len(sat)
+    assert [r.n_ratings for r in report] == [sum(s.n_ratings >= r.position for s in sat) for r in report]
+
+
 def test_no_ratings(spark, sf0001):
     none = load_tables(spark, sf0001)["ratings"].limit(0)
     assert effects.adjusted_ratings(none).count() == effects.predict_last(none).count() == likes.liked_together(likes.liked_movies(none)).count() == 0
