@@ -109,7 +109,8 @@ def learn_rules(
     information gain on two thirds of the rows, is cut back to the prefix that
     does best on the other third, and takes the rows it covers out of the
     table. It stays only if at least ``precision`` of all rows it covers are
-    bad. Every step is one Spark aggregation over all remaining rows; a few
+    bad. Learning ends with the first rule that doesn't, or with ``max_rules`` rules
+    of up to ``max_conditions`` conditions. Every step is one Spark aggregation over all remaining rows; a few
     hundred counts, by feature and quantile, reach the driver. Rows with a
     null label are ignored; without labels of both kinds there are no rules.
     """
