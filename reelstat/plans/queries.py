@@ -29,6 +29,7 @@ from reelstat.operators import (
     matrix,
     mixes,
     neighbours,
+    privacy,
     profiles,
     projection,
     quality,
@@ -242,6 +243,14 @@ def rating_session_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return sittings.position_means(placed)
 
 
+def privacy_risk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many facts about their ratings single each user out; the number of users per answer is logged and written as ``users_by_facts_needed``."""
+    report = Report(spark, "privacy_risk_report", out_dir)
+    users = report.write(privacy.privacy_risk(_ratings(spark, data_dir)), "user_privacy_risk")
+    report.measure(users.groupBy("facts_needed").agg(F.count("*").alias("n_users")), "users_by_facts_needed")
+    return users
+
+
 def rating_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating by position in each movie's history, beside the all-time mean."""
     return drift.rating_order_drift(_ratings(spark, data_dir))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from helpers import fixture_ratings
-from reelstat.operators import core, effects, likes
+from reelstat.operators import core, effects, likes, privacy
 from reelstat.plans import queries, tastes
 from reelstat.sources.tables import load_tables
 
@@ -168,3 +168,21 @@ def test_sittings_cover_all_ratings(spark, sf0001, scratch_dir):
 def test_no_ratings(spark, sf0001):
     none = load_tables(spark, sf0001)["ratings"].limit(0)
     assert effects.adjusted_ratings(none).count() == effects.predict_last(none).count() == likes.liked_together(likes.liked_movies(none)).count() == 0
+
+
+def test_privacy_risk(spark):
+    month = 31 * 86_400  # seconds; a later multiple lies in another month
+    held = {1: "ab", 2: "bc", 3: "ac", 4: "abd", 5: "e", 6: "e", 7: "ef", 8: "ef", 9: "ce", 10: ""}
+    rows = [(user, ord(c), 4.0, month) for user, own in held.items() for c in own]
+    rows += [(1, ord("a"), 4.0, month + 60), (10, None, 4.0, month), (10, 97, None, month), (10, 97, 4.0, None)]
+    log = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    got = {r.user_id: (r.n_facts, r.n_unique, r.facts_needed) for r in privacy.privacy_risk(log).collect()}
+    # Users 1 and 4 both hold a and b; 2, 3 and 9 each hold a pair of their own.
+    assert got == {1: (2, 0, None), 2: (2, 0, 2), 3: (2, 0, 2), 4: (3, 1, 1), 5: (1, 0, None), 6: (1, 0, None), 7: (2, 0, None), 8: (2, 0, None), 9: (2, 0, 2)}
+    assert privacy.privacy_risk(log.limit(0)).count() == 0
+
+
+def test_privacy_report_tables(spark, sf0001, scratch_dir):
+    users = queries.privacy_risk_report(spark, sf0001, scratch_dir)
+    counts = {r.facts_needed: r.n_users for r in spark.read.parquet(f"{scratch_dir}/users_by_facts_needed").collect()}
+    assert counts == {r.facts_needed: r["count"] for r in users.groupBy("facts_needed").count().collect()}
