@@ -175,3 +175,15 @@ def test_histogram_totals_equal_non_null_ratings(spark):
     assert total == r.where(F.col("rating").isNotNull()).count()
     assert math.isclose(total, 10)
     assert fixture_movies(spark).count() == 5
+
+
+@pytest.mark.parametrize("range_rows", [500_000, 7, 1])
+def test_kendall_in_ranges(spark, range_rows):
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 40, 300) / 8, rng.integers(0, 25, 300)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y, strict=True)], "x double, y long")
+    got = correlation.kendall_tau(df, "x", "y", range_rows).first()
+    i, j = np.triu_indices(300, 1)
+    order = np.sign(x[i] - x[j]) * np.sign(y[i] - y[j])
+    assert (got["concordant"], got["discordant"]) == ((order > 0).sum(), (order < 0).sum())
+    assert got["tau"] == pytest.approx(order.sum() / np.sqrt((x[i] != x[j]).sum() * (y[i] != y[j]).sum()))
