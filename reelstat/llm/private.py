@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -79,74 +79,114 @@ def nodes(text: str, spans: list[Span]) -> tuple[list[Span], np.ndarray]:
     return found, np.array(labels, int)
 
 
-def train_field(texts: list[str], epochs: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of shapes and of neighbouring labels, learned from tokens that the patterns label."""
-    xs, ys, steps = [], [], np.ones((5, 5))
+def links(tokens: list[str]) -> np.ndarray:
+    """Rows ``from, to, far`` of tokens that share a potential: neighbours (0) and similar tokens (1).
+
+    Tokens are similar with equal letters and digits, or with the same seven
+    last digits, however far apart they stand; each links to the next such
+    token, so links grow with the tokens.
+    """
+    edges = {(i, i + 1, 0) for i in range(len(tokens) - 1)}
+    last: dict[str, int] = {}
+    for i, token in enumerate(tokens):
+        digits = _digits(token)
+        for key in {"=" + "".join(c for c in token.lower() if c.isalnum()), *(["#" + digits[-7:]] if len(digits) >= 7 else [])}:
+            if key in last and last[key] != i:
+                edges.add((last[key], i, 1))
+            last[key] = i
+    return np.array(sorted(edges), int).reshape(-1, 3)
+
+
+class Field(NamedTuple):
+    """Weights of the shapes per label, of the labels of neighbours, and of equal labels of similar tokens."""
+
+    shapes: np.ndarray
+    chain: np.ndarray
+    agree: np.ndarray
+
+    def numbers(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self])
+
+    @classmethod
+    def of(cls, numbers: np.ndarray) -> Field:
+        return cls(numbers[:-26].reshape(-1, 5), numbers[-26:-1].reshape(5, 5), numbers[-1:])
+
+
+def train_field(texts: list[str], epochs: int = 300) -> Field:
+    """All weights of the field together, from tokens that the patterns label.
+
+    Maximises the likelihood of each token's label given its shape and the
+    labels of all tokens linked to it. A token that the patterns leave open
+    though it is similar to personal data teaches nothing.
+    """
+    xs, ys, near, same = [], [], [], []
     for text in texts:
         found, labels = nodes(text, base_spans(text))
-        xs += [shape(text[a:b]) for a, b, _ in found]
-        ys += labels.tolist()
-        np.add.at(steps, (labels[:-1], labels[1:]), 1)
-    chain = np.log(steps * steps.sum() / steps.sum(axis=1, keepdims=True) / steps.sum(axis=0))
-    weights = np.zeros((len(shape("")), 5))
+        if not found:
+            continue
+        tokens = [text[a:b] for a, b, _ in found]
+        one = np.eye(5)[labels]
+        beside, alike = np.zeros((len(found), 2, 5)), np.zeros((len(found), 5))
+        beside[1:, 0], beside[:-1, 1] = one[:-1], one[1:]
+        edges = links(tokens)
+        a, b, _ = edges[edges[:, 2] == 1].T
+        np.add.at(alike, a, one[b])
+        np.add.at(alike, b, one[a])
+        sure = (labels > 0) | (alike[:, 1:].sum(axis=1) == 0)
+        for rows, new in ((xs, np.array([shape(t) for t in tokens])), (ys, one), (near, beside), (same, alike)):
+            rows.append(new[sure])
+    weights = Field(np.zeros((len(shape("")), 5)), np.zeros((5, 5)), np.zeros(1))
     if not xs:
-        weights[0, 0] = 5.0
-        return weights, chain
-    x, y = np.array(xs), np.eye(5)[ys]
+        weights.shapes[0, 0] = 5.0
+        return weights
+    x, y, near, same = map(np.concatenate, (xs, ys, near, same))
     for _ in range(epochs):
-        logits = x @ weights
+        logits = x @ weights.shapes + near[:, 0] @ weights.chain + near[:, 1] @ weights.chain.T + weights.agree * same
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        weights -= 1.0 * (x.T @ (odds / odds.sum(axis=1, keepdims=True) - y) / len(x) + 1e-4 * weights)
-    return weights, np.clip(chain, -2, 2)
+        off = (odds / odds.sum(axis=1, keepdims=True) - y) / len(x)
+        slopes = x.T @ off, near[:, 0].T @ off + off.T @ near[:, 1], np.array([(off * same).sum()])
+        for weight, slope in zip(weights, slopes, strict=True):
+            weight -= slope + 1e-4 * weight
+    return weights
 
 
-def label_tokens(tokens: list[str], known: np.ndarray, weights: np.ndarray, chain: np.ndarray, agree: float = 3.0, rounds: int = 8) -> np.ndarray:
-    """Label probabilities of a document's tokens by loopy message passing.
+def label_tokens(tokens: list[str], known: np.ndarray, field: Field) -> np.ndarray:
+    """Label probabilities of a document's tokens by loopy message passing; known labels are held.
 
-    Neighbouring tokens share the chain potential. Tokens with equal letters
-    and digits, or with the same seven last digits, share a potential that
-    favours equal labels however far apart they stand; each links to the next
-    such token, so links grow with the tokens. Known labels are held.
+    Messages are exchanged until none changes any more. They move by half of
+    each change at first, and by less and less where they keep swinging.
     """
-    n = len(tokens)
-    own = np.array([shape(t) for t in tokens]) @ weights
+    own = np.array([shape(t) for t in tokens]) @ field.shapes
     own[known > 0] = -30.0
     own[known > 0, known[known > 0]] = 0.0
-    edges = [(i, i + 1, 0) for i in range(n - 1)]
-    last: dict[str, int] = {}
-    for i, token in enumerate(tokens):
-        digits = _digits(token)
-        for key in {"=" + "".join(c for c in token.lower() if c.isalnum()), *(["#" + digits[-7:]] if len(digits) >= 7 else [])}:
-            if key in last and last[key] != i:
-                edges.append((last[key], i, 1))
-            last[key] = i
-    if edges:
-        a, b, far = np.array(edges).T
-        pair = np.exp(np.stack([chain, agree * np.eye(5)]))[far]
+    edges = links(tokens)
+    if len(edges):
+        a, b, far = edges.T
+        pair = np.exp(np.stack([field.chain, field.agree * np.eye(5)]))[far]
         to, start = np.concatenate([b, a]), np.concatenate([a, b])
         pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
         back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
-        sent = np.zeros((len(to), 5))
-        for _ in range(rounds):
+        sent, step, moved = np.zeros((len(to), 5)), 0.5, 1.0
+        while moved > 1e-5:
             belief = own.copy()
             np.add.at(belief, to, sent)
             out = belief[start] - sent[back]
             out = np.exp(out - out.max(axis=1, keepdims=True))
             new = np.log(np.einsum("ei,eij->ej", out, pair))
-            sent = 0.5 * sent + 0.5 * (new - new.max(axis=1, keepdims=True))
-        own = own.copy()
+            change = step * (new - new.max(axis=1, keepdims=True) - sent)
+            sent, step, moved = sent + change, step * 0.99, np.abs(change).max()
         np.add.at(own, to, sent)
     odds = np.exp(own - own.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def find_spans(text: str, weights: np.ndarray, chain: np.ndarray, sure: float = 0.9) -> tuple[list[Span], list[Span]]:
+def find_spans(text: str, field: Field, sure: float = 0.9) -> tuple[list[Span], list[Span]]:
     """Base spans, and all spans: tokens that the field labels with certainty join where no base span lies."""
     base = base_spans(text)
     found, known = nodes(text, base)
     if not len(known) or known.all():
         return base, base
-    odds = label_tokens([text[a:b] for a, b, _ in found], known, weights, chain)
+    odds = label_tokens([text[a:b] for a, b, _ in found], known, field)
     more = [(a, b, int(k) - 1) for (a, b, _), k, p, old in zip(found, odds.argmax(axis=1), odds.max(axis=1), known, strict=True) if k and not old and p >= sure]
     return base, sorted(base + more, key=lambda s: (s[0], s[2], s[1]))
 
@@ -168,23 +208,21 @@ def find_private(docs: DataFrame, sample: int = 4000) -> DataFrame:
     chosen = chosen.orderBy("order", "doc_id").limit(sample).select("doc_id").distinct()
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        weights, chain = train_field(rows.sort_values("doc_id")["text"].tolist())
-        return pd.DataFrame({"field": [np.concatenate([weights.ravel(), chain.ravel()])]})
+        return pd.DataFrame({"field": [train_field(rows.sort_values("doc_id")["text"].tolist()).numbers()]})
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             out = []
             for text in part["text"]:
-                base, spans = find_spans(text or "", weights, chain)
+                base, spans = find_spans(text or "", field)
                 counts = [sum(s[2] == k for s in base) for k in range(4)]
                 out.append((*counts, written_spans(base), written_spans(spans)))
             rows = pd.DataFrame(out, columns=["n_email", "n_ip", "n_card", "n_phone", "base", "spans"])
             yield pd.concat([part[["doc_id"]].reset_index(drop=True), rows], axis=1)
 
     ship_package()
-    field = docs.join(chosen, "doc_id").filter("text is not null").select("doc_id", "text").groupBy().applyInPandas(learn, "field array<double>").first()
-    numbers = np.array(field["field"]) if field else np.concatenate([x.ravel() for x in train_field([])])
-    weights, chain = numbers[:-25].reshape(-1, 5), numbers[-25:].reshape(5, 5)
+    learned = docs.join(chosen, "doc_id").filter("text is not null").select("doc_id", "text").groupBy().applyInPandas(learn, "field array<double>").first()
+    field = Field.of(np.array(learned["field"])) if learned else train_field([])
     # As text, since pandas rounds large ids in a column with nulls.
     schema = "doc_id string, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
     found = docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(run, schema)
