@@ -53,7 +53,7 @@ def early_ratings(
     ``rank`` numbers them from 1.
     """
     eligible = _movie_stats(ratings).where(F.col("n_nonnull") >= min_count).select("movie_id")
-    return _first_rows(ratings, first_n, order, tie_break_arrival).join(
+    return first_rows(ratings, first_n, order, tie_break_arrival).join(
         eligible, "movie_id", "left_semi"
     )
 
@@ -66,7 +66,8 @@ def _movie_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _first_rows(ratings: DataFrame, first_n: int, order: str, tie_break_arrival: bool) -> DataFrame:
+def first_rows(ratings: DataFrame, first_n: int | Column, order: str = "numeric", tie_break_arrival: bool = False) -> DataFrame:
+    """Each movie's first ``first_n`` rows in time order, numbered by ``rank`` (see :func:`early_ratings`)."""
     sort_keys = [_time_key(order), F.asc("user_id"), F.asc_nulls_first("rating")]
     if tie_break_arrival:
         sort_keys.append(F.asc("ingested_at"))
@@ -97,7 +98,7 @@ def early_cohorts(
     the early mean from the bounded per-movie top-``first_n``.
     """
     early = (
-        _first_rows(ratings, first_n, order, tie_break_arrival=False)
+        first_rows(ratings, first_n, order, tie_break_arrival=False)
         .groupBy("movie_id")
         .agg(F.avg("rating").alias("early_avg"), F.count("rating").alias("n_early"))
     )
