@@ -5,46 +5,24 @@ Every micro-batch writes its changed rows to its own folder
 after a failure or restart rewrites exactly the same folder, so nothing is
 lost or doubled; together with the query's checkpoint this gives
 exactly-once results on plain Parquet. The current table is the latest
-version of every key across the folders.
+version of every key across the folders, or what the batches add up to.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.functions.columns import utc_date_of_timestamp
-
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's rows to its own folder, replacing any earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def write_new_rows(df: DataFrame, batch_id: int, path: str, keys: Sequence[str], arrived: str) -> None:
-    """Write the rows of one micro-batch that no earlier batch holds, one per ``keys`` (nulls are equal).
-
-    ``arrived``, a timestamp, is one of the keys. Rows are stored by its day and
-    only the days of this batch are read back, so a file may come however late
-    and no state grows or expires.
-    """
-    day = F.coalesce(utc_date_of_timestamp(F.col(arrived)), F.lit(dt.date(1970, 1, 1)))
-    rows = df.dropDuplicates(list(keys)).withColumn("day", day)
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    stored = read_changes(df.sparkSession, path, rows.schema).where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-    seen = stored.select(*[F.col(k).alias(f"seen_{k}") for k in keys])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys])
-    new = rows.join(seen, same, "left_anti")
-    new.write.mode("overwrite").partitionBy("day").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-
 def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All written batches with their ``batch_id``; empty when nothing was written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
