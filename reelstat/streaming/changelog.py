@@ -1,20 +1,17 @@
 """An idempotent, restartable table sink for streaming aggregations.
 
-Every micro-batch writes its changed rows to its own folder
+Every micro-batch writes its rows to its own folder
 ``<table>/batch_id=<n>`` with overwrite semantics. A micro-batch replayed
 after a failure or restart rewrites exactly the same folder, so nothing is
 lost or doubled; together with the query's checkpoint this gives
-exactly-once results on plain Parquet. The current table is the latest
-version of every key across the folders, or what the batches add up to.
+exactly-once results on plain Parquet. The current table is
+what the batches add up to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -32,20 +29,3 @@ def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], full)
-
-
-def current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest version of every key: the row from the highest batch that wrote it."""
-    changes = read_changes(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def last_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by the highest batch (for sinks that write a full snapshot per batch)."""
-    changes = read_changes(spark, path, schema)
-    top = changes.agg(F.max("batch_id").alias("b")).first()["b"]
-    if top is None:
-        return changes.drop("batch_id")
-    return changes.where(F.col("batch_id") == top).drop("batch_id")
