@@ -1,14 +1,15 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-per-group state is a fixed few kilobytes however many rows a group has;
-groups whose estimate is small are recounted exactly, so small groups carry
-no estimation error. Quantiles use ``percentile_approx`` (a mergeable
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which take a few
+bytes for a small group and a few kilobytes at most, so a task can meet very
+many groups; groups whose estimate is small are recounted exactly, so small
+groups carry no estimation error. Quantiles use ``percentile_approx`` (a mergeable
 quantile summary with rank error 1/accuracy).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ def approx_distinct(
     """
     key_col = key if not isinstance(key, str) else F.col(key)
     keyed = df.select(key_col.alias("k"), F.col(value).alias("v"))
-    est = keyed.groupBy("k").agg(F.approx_count_distinct("v", rsd).alias("e"))
+    size = math.ceil(2 * math.log2(1.04 / rsd))
+    est = keyed.groupBy("k").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", size)).alias("e"))
     small = est.where(F.col("e") <= exact_below).select(F.col("k").alias("sk"))
     exact = (
         keyed.join(small, keyed["k"].eqNullSafe(small["sk"]), "left_semi")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from helpers import duckdb_result
+from reelstat.operators.approx import approx_distinct
 from reelstat.plans import queries
 
 
@@ -20,6 +21,14 @@ def test_movie_raters_within_bounds(spark, sf001):
     assert (small.est_users == small.x).all()
 
 
+def test_a_group_takes_no_more_memory_than_it_needs(spark):
+    """HyperLogLog++ holds a full sketch for every group from its first row on, too much for very many groups."""
+    log = spark.range(30_000).selectExpr("id % 3 AS movie_id", "id AS user_id")
+    est = approx_distinct(log, "movie_id", "user_id", name="n")
+    assert "approx_count_distinct" not in est._jdf.queryExecution().executedPlan().toString()
+    assert all(abs(r.n - 10_000) <= 500 for r in est.collect())
+
+
 def test_yearly_distinct_users_within_three_percent(spark, sf001):
     got = queries.approx_yearly_distinct_users(spark, sf001).toPandas()
     exact = duckdb_result(
