@@ -264,3 +264,14 @@ def test_documents_without_id(spark):
     assert got == {(large, 20, 0), (None, 20, 20), (None, 40, 0)}
     assert {r.text for r in lines.without_repeated_lines(rows).collect()} == {first, second}
     assert [r.doc_id for r in private.find_private(rows).orderBy("doc_id").collect()] == [None, None, large]
+
+
+def test_lines_are_read_from_few_texts_at_a_time():
+    import pyarrow as pa
+
+    from reelstat.llm import lines
+
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(2 * lines.TEXTS + 3)]})
+    parts = list(lines.few_texts([batch, batch.slice(0, 0)]))
+    assert [len(part) for part in parts] == [lines.TEXTS, lines.TEXTS, 3]
+    assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
