@@ -39,6 +39,15 @@ def test_liked_together(spark, sf0001, block, monkeypatch):
     assert want and {tuple(r) for r in tastes.movies_liked_together(spark, sf0001).collect()} == want
 
 
+def test_long_lists_make_no_pairs(spark, monkeypatch):
+    rows = [(user, movie) for user in range(3) for movie in range(user, 400)] + [(user, movie) for user in range(3, 8) for movie in (1, 2, 5)]
+    made, pairs = [], likes._pairs
+    monkeypatch.setattr(likes, "_pairs", lambda rows: made.append(pairs(rows)) or made[-1])
+    found = {tuple(r)[:5] for r in likes.liked_together(spark.createDataFrame(rows, "user_id long, movie_id long"), 7).collect()}
+    assert found == {(1, 2, 7, 7, 8), (1, 5, 7, 7, 8), (2, 5, 8, 8, 8)}
+    assert made[0].count() == 15
+
+
 def test_recommendations(spark, sf0001, scratch_dir):
     tables = load_tables(spark, sf0001)
     rows, catalogue = tables["ratings"].collect(), {r.movie_id for r in tables["movies"].collect()}
