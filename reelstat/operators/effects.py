@@ -4,8 +4,8 @@ A rating is read as ``mean + movie effect + user effect``. The penalised
 normal equations link every movie with every user who rated it. Users are
 eliminated, and the equations that remain, one per movie, are solved by
 conjugate gradients: a round sends the movies' values to their users and the
-users' sums back, as two joins with the cells. Only a few scalars per round
-reach the driver.
+users' sums back, in one pass over blocks of users (see
+:mod:`reelstat.operators.blocks`). Only a few scalars per round reach the driver.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.functions.shipping import ship_package
+from reelstat.operators.blocks import Cells, products, user_blocks
 from reelstat.operators.profiles import latest_ratings
 from reelstat.session import stored
 
@@ -45,19 +48,16 @@ def rating_effects(ratings: DataFrame, penalty: float = 5.0, tolerance: float =
     surplus = (F.col("total") - F.col("n") * mean).alias("surplus")
     users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     users = stored(users.select("user_id", (F.col("n") + penalty).alias("weight"), surplus), "effect-users")
-    cells = stored(cells.join(users.select("user_id", "weight"), "user_id"), "effect-cells")
     movies = stored(cells.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "effect-movies")
 
-    def per_user(values: DataFrame) -> DataFrame:
-        """Sum of ``v`` over each user's rows, divided by the user's weight, as ``v``."""
-        sums = cells.join(values.select("movie_id", "v"), "movie_id").groupBy("user_id", "weight").agg(F.sum(F.col("n") * F.col("v")).alias("sum"))
-        return sums.select("user_id", (F.col("sum") / F.col("weight")).alias("v"))
+    def there_and_back(cells: Cells, p: np.ndarray) -> np.ndarray:
+        """Sum over each movie's rows of what their users' rows add up to, divided by the users' weights."""
+        sums = np.bincount(cells.user, cells.e * p[cells.row, 0]) / (np.bincount(cells.user, cells.e) + penalty)
+        return cells.per_movie(sums[:, None])
 
-    def per_movie(values: DataFrame) -> DataFrame:
-        """Sum of ``v`` over each movie's rows."""
-        return cells.join(values.select("user_id", "v"), "user_id").groupBy("movie_id").agg(F.sum(F.col("n") * F.col("v")).alias("sum"))
-
-    known = per_movie(users.select("user_id", (F.col("surplus") / F.col("weight")).alias("v")))
+    ship_package()
+    blocks = user_blocks(cells.select("movie_id", "user_id", F.col("n").cast("double").alias("e")))
+    known = cells.join(users.select("user_id", (F.col("surplus") / F.col("weight")).alias("v")), "user_id").groupBy("movie_id").agg(F.sum(F.col("n") * F.col("v")).alias("sum"))
     start = movies.select("movie_id", (F.col("n") + penalty).alias("weight"), surplus).join(known, "movie_id")
     r = F.col("surplus") - F.col("sum")
     state = stored(start.select("movie_id", "weight", F.lit(0.0).alias("x"), r.alias("r"), (r / F.col("weight")).alias("p")), "effect-round")
@@ -66,8 +66,8 @@ def rating_effects(ratings: DataFrame, penalty: float = 5.0, tolerance: float =
     while size > tolerance**2 * first and size > 0:
         if rounds == max_rounds:
             raise RuntimeError(f"rating effects have not settled after {max_rounds} rounds: residual {math.sqrt(size / first):.1e}")
-        back = per_movie(per_user(state.select("movie_id", F.col("p").alias("v"))))
-        q = F.col("weight") * F.col("p") - F.col("sum")
+        back = products(blocks, state.select("movie_id", F.array("p").alias("p")), "p", there_and_back)
+        q = F.col("weight") * F.col("p") - F.get("dots", F.lit(0))
         state = stored(state.join(back, "movie_id").select("movie_id", "weight", "x", "r", "p", q.alias("q")), "effect-round")
         # All sums are taken anew in each round, so that rounding errors don't build up.
         rr, rp, pq, rq, qq = state.agg(*[F.sum(F.expr(e)) for e in ("r * r / weight", "r * p", "p * q", "r * q / weight", "q * q / weight")]).first()
@@ -77,8 +77,8 @@ def rating_effects(ratings: DataFrame, penalty: float = 5.0, tolerance: float =
         state = state.select("movie_id", "weight", (F.col("x") + step * F.col("p")).alias("x"), r.alias("r"), (r / F.col("weight") + size / rr * F.col("p")).alias("p"))
         rounds += 1
     state = stored(state.select("movie_id", F.col("x").alias("effect")), "movie-effects")
-    sums = users.join(per_user(state.select("movie_id", F.col("effect").alias("v"))), "user_id")
-    return Effects(mean, state.join(movies, "movie_id"), sums.select("user_id", (F.col("surplus") / F.col("weight") - F.col("v")).alias("effect")))
+    sums = users.join(cells.join(state, "movie_id").groupBy("user_id").agg(F.sum(F.col("n") * F.col("effect")).alias("sum")), "user_id")
+    return Effects(mean, state.join(movies, "movie_id"), sums.select("user_id", ((F.col("surplus") - F.col("sum")) / F.col("weight")).alias("effect")))
 
 
 def adjusted_ratings(ratings: DataFrame, penalty: float = 5.0) -> DataFrame:

@@ -91,6 +91,14 @@ def test_adjusted_ratings_solve_the_equations(spark, sf0001):
     assert {r.movie_id: (r.n_ratings, r.avg_rating) for r in got} == {m: (len(x), pytest.approx(np.mean(x))) for m, x in plain.items()}
 
 
+def test_rounds_read_the_packed_cells(spark, sf0001, monkeypatch):
+    rounds, stored = [], effects.stored
+    monkeypatch.setattr(effects, "stored", lambda rows, name: (name == "effect-round" and rounds.append(rows)) or stored(rows, name))
+    effects.rating_effects(load_tables(spark, sf0001)["ratings"])
+    assert len(rounds) > 2
+    assert not any("effect-cells" in path for rows in rounds[1:] for path in rows.inputFiles())
+
+
 def test_unfinished_effects_raise(spark, sf0001):
     with pytest.raises(RuntimeError, match="not settled"):
         effects.rating_effects(load_tables(spark, sf0001)["ratings"], max_rounds=1)
