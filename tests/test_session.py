@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelstat.session import broadcast_budget, broadcast_if_small, checkpoint_dir, cut_lineage
+from reelstat.session import broadcast_budget, broadcast_if_small, checkpoint_dir, cut_lineage, dealt
 
 
 def plan_text(df) -> str:
@@ -30,3 +30,8 @@ def test_cut_lineage_keeps_rows(spark):
     assert cut.count() == 100
     assert "Scan ExistingRDD" in plan_text(cut) or "LogicalRDD" in cut._jdf.queryExecution().optimizedPlan().toString()
     assert checkpoint_dir(spark)
+
+
+def test_tasks_are_dealt_a_bounded_number_of_rows(spark):
+    parts = dealt(spark.range(20_000), "id", rows=100).rdd.glom().map(len).collect()
+    assert sum(parts) == 20_000 and max(parts) < 200
